@@ -33,7 +33,7 @@ def parse_instant_utc(text: Column) -> Column:
             + F.regexp_extract(text, ISO_INSTANT, 6).cast("int")
         )
     )
-    return F.when(matched, F.timestampadd("MINUTE", -offset_minutes, local))
+    return F.when(matched, F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def parse_day(value: str | None, name: str) -> _dt.date | None:

@@ -209,3 +209,64 @@ def staged_records(
         ),
     )
     return staged.select("path", "modified_at", "pos", "reason", "offer.*")
+
+
+def stage_files(
+    files: DataFrame, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
+) -> DataFrame:
+    """One row per ``.json`` dump file with every record judged and normalized.
+
+    Columns: path, modified_at, readable, file_reason (first fault of the file:
+    ``unreadable_file`` or the first rejected record's reason), n_records,
+    n_accepted and ``items`` = array of (pos, reason, offer).  Everything is
+    computed inside the file's row, so file-level rules need no shuffle, and the
+    result can be written once and read by every later step.
+    """
+    from offerlake.sources.dumps import json_dump_files, with_records
+
+    parsed = with_records(json_dump_files(files))
+    judged = F.transform(
+        F.col("records"), lambda r: F.struct(r.alias("rec"), reject_reason(r).alias("reason0"))
+    )
+    shaped = F.transform(
+        judged,
+        lambda x: F.struct(
+            x["reason0"].alias("reason0"),
+            F.when(x["reason0"].isNull(), F.struct(*offer_columns(x["rec"], prefix, site))).alias(
+                "offer"
+            ),
+        ),
+    )
+    items = F.transform(
+        shaped,
+        lambda x, i: F.struct(
+            i.alias("pos"),
+            F.coalesce(
+                x["reason0"],
+                F.when(F.size(missing_required(x["offer"])) > 0, F.lit(REQUIRED_NULL)),
+            ).alias("reason"),
+            x["offer"].alias("offer"),
+        ),
+    )
+    staged = parsed.select("path", "modified_at", "readable", items.alias("items"))
+    first_fault = F.filter(F.col("items"), lambda x: x["reason"].isNotNull())
+    return staged.select(
+        "path",
+        "modified_at",
+        "readable",
+        F.when(~F.col("readable"), F.lit(UNREADABLE_FILE))
+        .otherwise(F.try_element_at(first_fault, F.lit(1))["reason"])
+        .alias("file_reason"),
+        F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_records"),
+        F.coalesce(
+            F.size(F.filter(F.col("items"), lambda x: x["reason"].isNull())), F.lit(0)
+        ).cast("bigint").alias("n_accepted"),
+        "items",
+    )
+
+
+def staged_items(staged: DataFrame) -> DataFrame:
+    """Explode staged files to one row per record: path, modified_at, file_reason, pos, reason, offer."""
+    return staged.select(
+        "path", "modified_at", "file_reason", F.explode("items").alias("item")
+    ).select("path", "modified_at", "file_reason", "item.pos", "item.reason", "item.offer")

@@ -16,7 +16,7 @@ def offer_tuple(o):
     return tuple(
         canon(
             {k: {"from": v[0], "to": v[1], "currency": v[2]} for k, v in o[c].items()}
-            if c == "salary"
+            if c == "salary" and o[c] is not None
             else o[c]
         )
         for c in ["title", "company", "location", "category", "position", "date_add", "salary",

@@ -53,3 +53,43 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``offerlake`` importable in Python workers (once per Spark context).
+
+    The package is zipped from its installed location and added with
+    ``addPyFile``, so executors get the same code as the driver.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="offerlake-code-"), "offerlake.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def spread(df, *keys):
+    """Hash-spread a DataFrame over the cluster when its scan yields fewer tasks than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored as one row group would otherwise run a Python pass in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)

@@ -348,3 +348,26 @@ PREVIEW_OFFERS_SQL = """
 SELECT * FROM offer_store
 WHERE CAST(date_add AS DATE) >= DATE '2023-01-01' AND experience IN ('senior')
 ORDER BY id LIMIT 20"""
+
+
+def offer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of one posting, linked transitively through shared links or keys."""
+    from offerlake.operators.identity import identity_groups
+    from offerlake.session import shared_dir
+
+    shared_dir(spark)
+    return identity_groups(_offers(spark, tables_dir))
+
+
+def forecast_monthly_offers(spark: SparkSession, tables_dir: str, horizon: int = 6) -> DataFrame:
+    """Linear-trend forecast of new offers per category for the next ``horizon`` months."""
+    from offerlake.operators.forecast import forecast_monthly_offers as forecast
+
+    return forecast(_offers(spark, tables_dir), horizon)
+
+
+def predict_missing_salary(spark: SparkSession, tables_dir: str, currency: str = "PLN") -> DataFrame:
+    """Estimated b2b midpoints for offers without a published salary."""
+    from offerlake.operators.salary_model import predict_missing_salary as predict
+
+    return predict(_offers(spark, tables_dir), currency)

@@ -89,6 +89,8 @@ def spread(df, *keys):
     Large inputs already arrive in many splits and are left alone; a small
     table stored as one row group would otherwise run a Python pass in one task.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df

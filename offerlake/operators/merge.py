@@ -32,10 +32,13 @@ ID_BUCKETS = 4096
 
 
 def _date_rank(date_add: Column) -> Column:
-    """Ascending sort key that puts the newest date first and NULL dates last."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, date_add)
-    return F.struct(date_add.isNull().alias("undated"), (-micros).alias("newest"))
+    """Ascending sort key that puts the newest date first and NULL dates last.
+
+    ``latest - date_add`` is a day-time interval computed on wall-clock values,
+    so the order never depends on the session time zone.
+    """
+    latest = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
+    return F.struct(date_add.isNull().alias("undated"), (latest - date_add).alias("age"))
 
 
 def tag_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -95,15 +98,17 @@ def merge_winners(
 
 
 def assign_ids(winners: DataFrame, max_stored_id: int | None) -> DataFrame:
-    """Keep stored ids; give new keys ids above every stored id (see module doc)."""
+    """Keep stored ids; give new keys ids above every stored id (see module doc).
+
+    One pass: the numbering window is partitioned by (bucket, is_new), so the
+    winners are aggregated once and shuffled once more, evenly (one row per key).
+    """
     base = (max_stored_id if max_stored_id is not None else 0) + 1
     bucket = F.pmod(F.col("key_hash"), F.lit(ID_BUCKETS))
-    seq = F.row_number().over(Window.partitionBy(bucket).orderBy("first_arrival")) - 1
-    kept = winners.where(F.col("kept_id").isNotNull()).withColumn("id", F.col("kept_id"))
-    fresh = winners.where(F.col("kept_id").isNull()).withColumn(
-        "id", F.lit(base) + seq * F.lit(ID_BUCKETS) + bucket
-    )
-    return kept.unionByName(fresh).select(*OFFER_COLUMNS)
+    is_new = F.col("kept_id").isNull()
+    seq = F.row_number().over(Window.partitionBy(bucket, is_new).orderBy("first_arrival")) - 1
+    fresh_id = F.lit(base) + seq * F.lit(ID_BUCKETS) + bucket
+    return winners.withColumn("id", F.coalesce(F.col("kept_id"), fresh_id)).select(*OFFER_COLUMNS)
 
 
 def max_id(stored: DataFrame) -> int | None:

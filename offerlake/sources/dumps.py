@@ -40,8 +40,14 @@ def record_array(body: Column) -> Column:
 
 
 def with_records(files: DataFrame) -> DataFrame:
-    """Add ``records`` (``array<variant>``) and ``readable`` to each dump file row."""
-    return files.withColumn("records", record_array(F.col("body"))).withColumn(
+    """Add ``records`` (``array<variant>``) and ``readable`` to each dump file row.
+
+    Parsing is the costly step, so a dump table that arrives in fewer splits
+    than there are cores is spread by path first.
+    """
+    from offerlake.session import spread
+
+    return spread(files, "path").withColumn("records", record_array(F.col("body"))).withColumn(
         "readable", F.col("records").isNotNull()
     )
 

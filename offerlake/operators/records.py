@@ -153,15 +153,6 @@ def missing_required(row: Column | None = None) -> Column:
     )
 
 
-def record_fault(rec: Column, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE) -> Column:
-    """Reject reason including the required-field check ('required_null')."""
-    payload = F.struct(*offer_columns(rec, prefix, site))
-    return F.coalesce(
-        reject_reason(rec),
-        F.when(F.size(missing_required(payload)) > 0, F.lit(REQUIRED_NULL)),
-    )
-
-
 def classify(records: DataFrame) -> DataFrame:
     """Add ``reason`` (reject_bad_records) to scanned records."""
     return records.withColumn("reason", reject_reason(F.col("rec")))
@@ -185,32 +176,6 @@ def check_required(normalized: DataFrame) -> DataFrame:
     )
 
 
-def staged_records(
-    records: DataFrame, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
-) -> DataFrame:
-    """Every scanned record with its final reason (NULL = loadable) and its payload.
-
-    Payload columns are NULL for records rejected before normalization.
-    """
-    reason = reject_reason(F.col("rec"))
-    payload = offer_columns(F.col("rec"), prefix, site)
-    staged = records.select(
-        "path",
-        "modified_at",
-        "pos",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.struct(*payload)).alias("offer"),
-    )
-    staged = staged.withColumn(
-        "reason",
-        F.coalesce(
-            F.col("reason"),
-            F.when(F.size(missing_required(F.col("offer"))) > 0, F.lit(REQUIRED_NULL)),
-        ),
-    )
-    return staged.select("path", "modified_at", "pos", "reason", "offer.*")
-
-
 def stage_files(
     files: DataFrame, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
 ) -> DataFrame:

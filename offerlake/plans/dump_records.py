@@ -89,34 +89,11 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- file-level summaries
 
 
-def file_summary(files: DataFrame) -> DataFrame:
-    """Per ``.json`` file: readable, records, accepted, rejected, loaded.
-
-    Counted with higher-order functions over each file's record array, so the
-    summary needs no shuffle: every file is already one row.
-    """
-    parsed = dumps.with_records(dumps.json_dump_files(files))
-    accepted = F.size(F.filter(F.col("records"), lambda r: R.record_fault(r).isNull()))
-    counts = parsed.select(
-        "path",
-        "readable",
-        F.when(F.col("readable"), F.size("records")).otherwise(F.lit(0)).cast("bigint").alias(
-            "records"
-        ),
-        F.when(F.col("readable"), accepted).otherwise(F.lit(0)).cast("bigint").alias("accepted"),
-    )
-    return counts.select(
-        "path",
-        "readable",
-        "records",
-        "accepted",
-        (F.col("records") - F.col("accepted")).alias("rejected"),
-        (F.col("accepted") > 0).alias("loaded"),
-    )
-
-
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_summary(_files(spark, tables_dir))
+    """Per ``.json`` dump: readable, records, accepted, rejected, loaded (no shuffle)."""
+    from offerlake.plans.loaders import summary
+
+    return summary(R.stage_files(_files(spark, tables_dir)))
 
 
 def rejections(files: DataFrame) -> DataFrame:
@@ -124,20 +101,12 @@ def rejections(files: DataFrame) -> DataFrame:
 
     An unreadable file is one rejection with reason ``unreadable_file`` and NULL pos.
     """
-    parsed = dumps.with_records(dumps.json_dump_files(files))
-    unreadable = parsed.where(~F.col("readable")).select(
-        "path",
-        "modified_at",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(R.UNREADABLE_FILE).alias("reason"),
-    )
-    staged = R.staged_records(
-        parsed.where(F.col("readable")).select(
-            "path", "modified_at", F.posexplode("records").alias("pos", "rec")
-        )
+    staged = R.stage_files(files)
+    unreadable = staged.where(~F.col("readable")).select(
+        "path", "modified_at", F.lit(None).cast("int").alias("pos"), F.col("file_reason").alias("reason")
     )
-    bad = staged.where(F.col("reason").isNotNull()).select("path", "modified_at", "pos", "reason")
-    return bad.unionByName(unreadable)
+    bad = R.staged_items(staged).where(F.col("reason").isNotNull())
+    return bad.select("path", "modified_at", "pos", "reason").unionByName(unreadable)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +122,11 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per natural key in the dumps: appearances, files, versions, first and last publication."""
-    staged = R.staged_records(_records(spark, tables_dir)).where(F.col("reason").isNull())
-    return staged.groupBy(*NATURAL_KEY).agg(
+    items = R.staged_items(R.stage_files(_files(spark, tables_dir)))
+    accepted = items.where(F.col("reason").isNull()).select(
+        "path", *[F.col(f"offer.{c}").alias(c) for c in NATURAL_KEY + ["date_add"]]
+    )
+    return accepted.groupBy(*NATURAL_KEY).agg(
         F.count(F.lit(1)).alias("appearances"),
         F.count_distinct("path").alias("files"),
         F.count_distinct("date_add").alias("versions"),

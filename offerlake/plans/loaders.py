@@ -230,7 +230,7 @@ def json_columns_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_text = offers.select(
         "id",
         salary_to_json(F.col("salary")).alias("salary_json"),
-        F.to_json("tech_stack").alias("tech_stack_json"),
+        F.to_json("tech_stack", {"ignoreNullFields": "false"}).alias("tech_stack_json"),
     )
     return with_text.select(
         "id",
@@ -242,3 +242,22 @@ def json_columns_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+PRUNE_OLDER_DUPLICATES_SQL = """
+SELECT o.* FROM offer_store o
+JOIN (
+  SELECT title, company, category, location, source, link, operating_mode, max(date_add) AS newest
+  FROM offer_store GROUP BY ALL
+) g
+  ON o.title IS NOT DISTINCT FROM g.title AND o.company IS NOT DISTINCT FROM g.company
+ AND o.category IS NOT DISTINCT FROM g.category AND o.location IS NOT DISTINCT FROM g.location
+ AND o.source IS NOT DISTINCT FROM g.source AND o.link IS NOT DISTINCT FROM g.link
+ AND o.operating_mode IS NOT DISTINCT FROM g.operating_mode
+WHERE g.newest IS NULL OR o.date_add = g.newest"""
+
+FILTERED_SNAPSHOT_SQL = """
+SELECT * FROM offer_store
+WHERE CAST(date_add AS DATE) >= DATE '2022-07-01' AND category IN ('python', 'java', 'data')"""
+
+WRITE_OFFERS_SQL = "SELECT * FROM offer_store"

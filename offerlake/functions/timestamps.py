@@ -14,23 +14,22 @@ ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|([+-])(\d{2
 def parse_instant_utc(text: Column) -> Column:
     """ISO text such as ``2023-01-01T12:00:00.000+02:00`` -> UTC ``timestamp_ntz``.
 
-    The wall-clock part is parsed without a zone and the offset is subtracted
+    One regex validates the shape; the wall-clock part and the offset are then
+    cut at fixed positions from the end, and the offset is subtracted
     arithmetically, so the result is the same whatever the session zone is.
     Absent, empty or invalid text (``soon``, month 13) gives NULL.
     """
     matched = text.rlike(ISO_INSTANT)
-    wall = F.concat_ws(
-        " ",
-        F.regexp_extract(text, ISO_INSTANT, 1),
-        F.regexp_extract(text, ISO_INSTANT, 2),
-    )
+    zulu = text.endswith("Z")
+    zone_len = F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    wall = F.translate(F.substr(text, F.lit(1), F.length(text) - zone_len), "T", " ")
     local = wall.try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, ISO_INSTANT, 4) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(F.regexp_extract(text, ISO_INSTANT, 3) == "Z", F.lit(0)).otherwise(
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(zulu, F.lit(0)).otherwise(
         sign
         * (
-            F.regexp_extract(text, ISO_INSTANT, 5).cast("int") * 60
-            + F.regexp_extract(text, ISO_INSTANT, 6).cast("int")
+            F.substring(text, -5, 2).cast("int") * 60
+            + F.substring(text, -2, 2).cast("int")
         )
     )
     return F.when(matched, F.timestamp_add("MINUTE", -offset_minutes, local))

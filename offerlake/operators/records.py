@@ -73,73 +73,83 @@ def reject_reason(rec: Column) -> Column:
     )
 
 
-def _lower_or_empty(rec: Column, key: str) -> Column:
-    return F.lower(F.coalesce(_text(rec, key), F.lit("")))
+# The fields a record is read for, cast from the VARIANT in one step.  A field
+# that is absent or does not cast (a level given as "high") becomes NULL alone.
+RECORD_TYPE = (
+    "struct<title: string, company_name: string, city: string, marker_icon: string, "
+    "published_at: string, experience_level: string, workplace_type: string, id: string, "
+    "employment_types: array<struct<type: string, "
+    "salary: struct<`from`: decimal(18,2), `to`: decimal(18,2), currency: string>>>, "
+    "skills: array<struct<name: string, level: int>>>"
+)
 
 
-def salary_map(rec: Column) -> Column:
+def typed_record(rec: Column) -> Column:
+    """The record's fields as one typed struct (see ``RECORD_TYPE``)."""
+    return F.try_variant_get(rec, "$", RECORD_TYPE)
+
+
+def _lower_or_empty(t: Column, key: str) -> Column:
+    return F.lower(F.coalesce(t[key], F.lit("")))
+
+
+def salary_map(t: Column) -> Column:
     """Contract type (case kept, absent type as '') -> {from, to, currency}; repeats keep the last."""
-    types = F.coalesce(_array(rec, "employment_types"), F.array())
+    types = F.coalesce(t["employment_types"], F.array())
     entries = F.transform(
         types,
         lambda e: F.struct(
-            F.coalesce(_text(e, "type"), F.lit("")).alias("key"),
+            F.coalesce(e["type"], F.lit("")).alias("key"),
             F.struct(
-                F.try_variant_get(e, "$.salary.from", "decimal(18,2)").alias("from"),
-                F.try_variant_get(e, "$.salary.to", "decimal(18,2)").alias("to"),
-                F.try_variant_get(e, "$.salary.currency", "string").alias("currency"),
+                e["salary"]["from"].alias("from"),
+                e["salary"]["to"].alias("to"),
+                e["salary"]["currency"].alias("currency"),
             ).alias("value"),
         ),
     )
     return last_wins_map(entries)
 
 
-def employment_text(rec: Column) -> Column:
+def employment_text(t: Column) -> Column:
     """Contract types in array order, repeats kept, joined with ', ' and lower-cased."""
-    types = F.coalesce(_array(rec, "employment_types"), F.array())
-    return F.lower(
-        F.array_join(F.transform(types, lambda e: F.coalesce(_text(e, "type"), F.lit(""))), ", ")
-    )
+    types = F.coalesce(t["employment_types"], F.array())
+    return F.lower(F.array_join(F.transform(types, lambda e: F.coalesce(e["type"], F.lit(""))), ", "))
 
 
-def tech_stack_map(rec: Column) -> Column:
+def tech_stack_map(t: Column) -> Column:
     """Skill name (exact) -> integer level; digit strings count, other values give NULL."""
-    skills = F.coalesce(_array(rec, "skills"), F.array())
+    skills = F.coalesce(t["skills"], F.array())
     entries = F.transform(
-        skills,
-        lambda s: F.struct(
-            _text(s, "name").alias("key"),
-            F.try_variant_get(s, "$.level", "int").alias("value"),
-        ),
+        skills, lambda s: F.struct(s["name"].alias("key"), s["level"].alias("value"))
     )
     return last_wins_map(entries)
 
 
-def offer_link(rec: Column, prefix: str = HIRELOOP_PREFIX) -> Column:
-    return F.concat(F.lit(prefix), F.coalesce(_text(rec, "id"), F.lit("")))
+def offer_link(t: Column, prefix: str = HIRELOOP_PREFIX) -> Column:
+    return F.concat(F.lit(prefix), F.coalesce(t["id"], F.lit("")))
 
 
-def published_at(rec: Column) -> Column:
-    return parse_instant_utc(_text(rec, "published_at"))
+def published_at(t: Column) -> Column:
+    return parse_instant_utc(t["published_at"])
 
 
 def offer_columns(
-    rec: Column, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
+    t: Column, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
 ) -> list[Column]:
-    """The offer payload of one record, in offer-table column order (no id)."""
+    """The offer payload of one typed record, in offer-table column order (no id)."""
     return [
-        _text(rec, "title").alias("title"),
-        _text(rec, "company_name").alias("company"),
-        _lower_or_empty(rec, "city").alias("location"),
-        _lower_or_empty(rec, "marker_icon").alias("category"),
+        t["title"].alias("title"),
+        t["company_name"].alias("company"),
+        _lower_or_empty(t, "city").alias("location"),
+        _lower_or_empty(t, "marker_icon").alias("category"),
         F.lit(None).cast("string").alias("position"),
-        published_at(rec).alias("date_add"),
-        salary_map(rec).alias("salary"),
-        _lower_or_empty(rec, "experience_level").alias("experience"),
-        employment_text(rec).alias("employment"),
-        _lower_or_empty(rec, "workplace_type").alias("operating_mode"),
-        tech_stack_map(rec).alias("tech_stack"),
-        offer_link(rec, prefix).alias("link"),
+        published_at(t).alias("date_add"),
+        salary_map(t).alias("salary"),
+        _lower_or_empty(t, "experience_level").alias("experience"),
+        employment_text(t).alias("employment"),
+        _lower_or_empty(t, "workplace_type").alias("operating_mode"),
+        tech_stack_map(t).alias("tech_stack"),
+        offer_link(t, prefix).alias("link"),
         F.lit(site).alias("source"),
     ]
 
@@ -163,7 +173,8 @@ def normalize(
 ) -> DataFrame:
     """Accepted records -> ``(path, pos, <offer payload>)``; other columns are dropped."""
     accepted = classify(records).where(F.col("reason").isNull())
-    return accepted.select("path", "pos", *offer_columns(F.col("rec"), prefix, site))
+    typed = accepted.select("path", "pos", typed_record(F.col("rec")).alias("t"))
+    return typed.select("path", "pos", *offer_columns(F.col("t"), prefix, site))
 
 
 def check_required(normalized: DataFrame) -> DataFrame:
@@ -191,13 +202,14 @@ def stage_files(
 
     parsed = with_records(json_dump_files(files))
     judged = F.transform(
-        F.col("records"), lambda r: F.struct(r.alias("rec"), reject_reason(r).alias("reason0"))
+        F.col("records"),
+        lambda r: F.struct(reject_reason(r).alias("reason0"), typed_record(r).alias("t")),
     )
     shaped = F.transform(
         judged,
         lambda x: F.struct(
             x["reason0"].alias("reason0"),
-            F.when(x["reason0"].isNull(), F.struct(*offer_columns(x["rec"], prefix, site))).alias(
+            F.when(x["reason0"].isNull(), F.struct(*offer_columns(x["t"], prefix, site))).alias(
                 "offer"
             ),
         ),

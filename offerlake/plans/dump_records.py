@@ -29,38 +29,40 @@ def scan_json_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dumps.scan_json_dumps(_files(spark, tables_dir))
 
 
+def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record judged and (when accepted) normalized, from the one-pass file staging."""
+    return R.staged_items(R.stage_files(_files(spark, tables_dir)))
+
+
 def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, pos, reason)`` for every record; reason is NULL when accepted."""
-    return R.classify(_records(spark, tables_dir)).select("path", "pos", "reason")
+    reason = F.when(F.col("reason") != R.REQUIRED_NULL, F.col("reason"))
+    return _items(spark, tables_dir).select("path", "pos", reason.alias("reason"))
 
 
 def normalize_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, pos, date_add)``: published_at as a UTC timestamp without zone."""
     return _records(spark, tables_dir).select(
-        "path", "pos", R.published_at(F.col("rec")).alias("date_add")
+        "path", "pos", R.published_at(R.typed_record(F.col("rec"))).alias("date_add")
     )
 
 
-def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.classify(_records(spark, tables_dir)).where(F.col("reason").isNull())
+def normalize_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records as typed offer rows ``(path, pos, <offer columns>)``."""
+    items = _items(spark, tables_dir).where(F.col("offer").isNotNull())
+    return items.select("path", "pos", "offer.*")
 
 
 def build_salary_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _accepted(spark, tables_dir).select(
-        "path", "pos", R.salary_map(F.col("rec")).alias("salary")
-    )
+    return normalize_offers(spark, tables_dir).select("path", "pos", "salary")
 
 
 def join_employment_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _accepted(spark, tables_dir).select(
-        "path", "pos", R.employment_text(F.col("rec")).alias("employment")
-    )
+    return normalize_offers(spark, tables_dir).select("path", "pos", "employment")
 
 
 def build_tech_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _accepted(spark, tables_dir).select(
-        "path", "pos", R.tech_stack_map(F.col("rec")).alias("tech_stack")
-    )
+    return normalize_offers(spark, tables_dir).select("path", "pos", "tech_stack")
 
 
 def build_offer_link(
@@ -69,21 +71,13 @@ def build_offer_link(
     prefix: str = R.HIRELOOP_PREFIX,
     site: str = R.HIRELOOP_SITE,
 ) -> DataFrame:
-    return _accepted(spark, tables_dir).select(
-        "path",
-        "pos",
-        R.offer_link(F.col("rec"), prefix).alias("link"),
-        F.lit(site).alias("source"),
-    )
-
-
-def normalize_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records as typed offer rows ``(path, pos, <offer columns>)``."""
-    return R.normalize(_records(spark, tables_dir))
+    files = _files(spark, tables_dir)
+    items = R.staged_items(R.stage_files(files, prefix, site)).where(F.col("offer").isNotNull())
+    return items.select("path", "pos", "offer.link", "offer.source")
 
 
 def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.check_required(R.normalize(_records(spark, tables_dir)))
+    return R.check_required(normalize_offers(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- file-level summaries

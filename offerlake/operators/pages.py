@@ -194,22 +194,37 @@ def read_page(html: str | None, layout: dict | None) -> dict:
     return out
 
 
-def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in RAW_SCHEMA.fields]
-    for batch in batches:
-        rows = []
-        for path, url, site, published, html, layout in zip(
-            batch["path"], batch["url"], batch["site"], batch["published_text"],
-            batch["html"], batch["layout"],
-        ):
-            raw = read_page(html, _layout_dict(layout))
-            raw.update(path=path, url=url, site=site, published_text=published)
-            rows.append(raw)
-        yield pd.DataFrame(rows, columns=names)
-
-
-def read_pages(pages: DataFrame, layouts: DataFrame, site: Column | None = None) -> DataFrame:
-    """The DOM pass: ``(path, url, html)`` pages -> ``RAW_SCHEMA`` rows, one per page."""
+def _reader(carry: tuple[str, ...]):
+    names = [f.name for f in RAW_SCHEMA.fields] + list(carry)
+
+    def read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            extra = [batch[c] for c in carry]
+            for i, (path, url, site, published, html, layout) in enumerate(
+                zip(
+                    batch["path"], batch["url"], batch["site"], batch["published_text"],
+                    batch["html"], batch["layout"],
+                )
+            ):
+                raw = read_page(html, _layout_dict(layout))
+                raw.update(path=path, url=url, site=site, published_text=published)
+                for c, values in zip(carry, extra):
+                    raw[c] = values.iloc[i]
+                rows.append(raw)
+            yield pd.DataFrame(rows, columns=names)
+
+    return read_batches
+
+
+def read_pages(
+    pages: DataFrame, layouts: DataFrame, site: Column | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """The DOM pass: ``(path, url, html)`` pages -> ``RAW_SCHEMA`` rows, one per page.
+
+    ``carry`` names extra page columns copied through unchanged (small ones,
+    such as a link-list position), which saves a join back on ``path``.
+    """
     from offerlake.session import ship_package, spread
 
     ship_package(pages.sparkSession)
@@ -220,8 +235,10 @@ def read_pages(pages: DataFrame, layouts: DataFrame, site: Column | None = None)
         F.regexp_extract("html", PUBLISHED_AT, 1).alias("published_text"),
         "html",
         "layout",
+        *carry,
     )
-    return prepared.mapInPandas(_read_batches, RAW_SCHEMA)
+    schema = T.StructType(RAW_SCHEMA.fields + [prepared.schema[c] for c in carry])
+    return prepared.mapInPandas(_reader(tuple(carry)), schema)
 
 
 # ---------------------------------------------------------------- native steps
@@ -333,7 +350,9 @@ def recovered_url(raw: DataFrame) -> Column:
     return F.coalesce(F.col("canonical"), F.col("og_url"), saved)
 
 
-def offers_from_raw(raw: DataFrame, link: Column | None = None, source: Column | None = None) -> DataFrame:
+def offers_from_raw(
+    raw: DataFrame, link: Column | None = None, source: Column | None = None, carry=()
+) -> DataFrame:
     """Raw page strings -> ``(path, reason, <offer columns>)``; a reason nulls the offer."""
     sal = salary_outcome(F.col("salary_cards"))
     det = details(F.col("detail_pairs"))
@@ -349,6 +368,7 @@ def offers_from_raw(raw: DataFrame, link: Column | None = None, source: Column |
     )
     staged = raw.select(
         "path",
+        *carry,
         sal.alias("sal"),
         F.col("title"),
         F.col("company"),
@@ -381,6 +401,7 @@ def offers_from_raw(raw: DataFrame, link: Column | None = None, source: Column |
         "path",
         reason.alias("reason"),
         *[F.when(reason.isNull(), values[c]).alias(c) for c in OFFER_COLUMNS[1:]],
+        *carry,
     )
 
 

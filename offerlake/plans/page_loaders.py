@@ -78,11 +78,9 @@ def load_saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_page_per_slug(pages: DataFrame, layouts: DataFrame) -> DataFrame:
     """``(slug, path, url, html)`` of the first page in path order for each slug."""
     slugs = P.page_slugs(P.read_pages(pages.select("path", "url", "html"), layouts))
-    with_slug = pages.join(slugs, "path")
-    best = with_slug.groupBy("slug").agg(
-        F.min_by(F.struct("path", "url", "html"), F.col("path")).alias("page")
-    )
-    return best.select("slug", "page.path", "page.url", "page.html")
+    # Reduce to one small row per slug first; only the chosen pages' HTML moves.
+    first = slugs.groupBy("slug").agg(F.min("path").alias("path"))
+    return pages.join(first, "path").select("slug", "path", "url", "html")
 
 
 ARCHIVE_SCHEMA = "slug string, path string, url string, html string"
@@ -156,10 +154,15 @@ def load_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         first_page_per_slug(matched.select("path", "url", "html"), layouts),
         f"{out}/archive",
     )
-    raw = P.read_pages(matched.select("path", "url", "html", "site", "file", "line_no"), layouts,
-                       site=F.col("site"))
-    order = matched.select("path", "file", "line_no")
-    offers = P.offers_from_raw(raw, link=F.col("url"), source=F.lit("url")).join(order, "path")
+    raw = P.read_pages(
+        matched.select("path", "url", "html", "site", "file", "line_no"),
+        layouts,
+        site=F.col("site"),
+        carry=("file", "line_no"),
+    )
+    offers = P.offers_from_raw(
+        raw, link=F.col("url"), source=F.lit("url"), carry=("file", "line_no")
+    )
     judged = judge_offers(offers)
     stored = read_table(spark, tables_dir, "offer_store")
     return load_extracted(spark, judged, stored, out, F.struct("file", "line_no")).read()

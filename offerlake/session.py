@@ -56,32 +56,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make ``offerlake`` importable in Python workers (once per Spark context).
+    """Make the Python steps of ``offerlake`` run on executors that do not have it installed.
 
-    The package is zipped from its installed location and added with
-    ``addPyFile``, so executors get the same code as the driver.
+    Functions of the package are pickled by value with the task closures, so a
+    ``mapInPandas`` step carries its own code; nothing is copied to disk.
     """
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="offerlake-code-"), "offerlake.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, names in os.walk(package_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    arc = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, arc)
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+    from pyspark import cloudpickle
+
+    import offerlake
+
+    try:
+        cloudpickle.register_pickle_by_value(offerlake)
+    except ValueError:
+        pass
 
 
 def spread(df, *keys):

@@ -244,6 +244,12 @@ def stage_files(
 
 def staged_items(staged: DataFrame) -> DataFrame:
     """Explode staged files to one row per record: path, modified_at, file_reason, pos, reason, offer."""
-    return staged.select(
-        "path", "modified_at", "file_reason", F.explode("items").alias("item")
-    ).select("path", "modified_at", "file_reason", "item.pos", "item.reason", "item.offer")
+    # explode_outer, then a filter above it: a plain explode makes the optimizer
+    # add a non-empty filter that it pushes below the projection, evaluating the
+    # whole per-file record chain again when ``staged`` is not materialized.
+    exploded = staged.select(
+        "path", "modified_at", "file_reason", F.explode_outer("items").alias("item")
+    ).where(F.col("item").isNotNull())
+    return exploded.select(
+        "path", "modified_at", "file_reason", "item.pos", "item.reason", "item.offer"
+    )

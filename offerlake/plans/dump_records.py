@@ -93,14 +93,17 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejections(files: DataFrame) -> DataFrame:
     """Every rejection of the ``.json`` files: ``(path, modified_at, pos, reason)``.
 
-    An unreadable file is one rejection with reason ``unreadable_file`` and NULL pos.
+    An unreadable file is one rejection with reason ``unreadable_file`` and NULL
+    pos.  One pass: ``explode_outer`` keeps a row for files without records.
     """
     staged = R.stage_files(files)
-    unreadable = staged.where(~F.col("readable")).select(
-        "path", "modified_at", F.lit(None).cast("int").alias("pos"), F.col("file_reason").alias("reason")
+    rows = staged.select(
+        "path", "modified_at", "readable", F.explode_outer("items").alias("item")
+    )
+    reason = F.when(~F.col("readable"), F.lit(R.UNREADABLE_FILE)).otherwise(F.col("item.reason"))
+    return rows.select("path", "modified_at", F.col("item.pos").alias("pos"), reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
-    bad = R.staged_items(staged).where(F.col("reason").isNotNull())
-    return bad.select("path", "modified_at", "pos", "reason").unionByName(unreadable)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

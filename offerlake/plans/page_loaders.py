@@ -149,17 +149,18 @@ def load_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched.write.parquet(matched_path)
     matched = spark.read.parquet(matched_path)
 
-    append_to_archive(
-        spark,
-        first_page_per_slug(matched.select("path", "url", "html"), layouts),
-        f"{out}/archive",
-    )
-    raw = P.read_pages(
+    # One DOM pass, written once, feeds both the archive and the offers.
+    raw_path = f"{out}/raw_pages"
+    P.read_pages(
         matched.select("path", "url", "html", "site", "file", "line_no"),
         layouts,
         site=F.col("site"),
         carry=("file", "line_no"),
-    )
+    ).write.parquet(raw_path)
+    raw = spark.read.parquet(raw_path)
+    first = P.page_slugs(raw).groupBy("slug").agg(F.min("path").alias("path"))
+    candidates = matched.join(first, "path").select("slug", "path", "url", "html")
+    append_to_archive(spark, candidates, f"{out}/archive")
     offers = P.offers_from_raw(
         raw, link=F.col("url"), source=F.lit("url"), carry=("file", "line_no")
     )

@@ -55,11 +55,13 @@ def with_records(files: DataFrame) -> DataFrame:
 def scan_records(files: DataFrame) -> DataFrame:
     """One row per record of every readable ``.json`` file: path, pos (from 0), rec (variant)."""
     parsed = with_records(json_dump_files(files))
+    # posexplode_outer plus a filter above it keeps the optimizer from adding a
+    # non-empty check below the projection, which would parse each body again.
     return parsed.select(
         "path",
         "modified_at",
-        F.posexplode("records").alias("pos", "rec"),
-    )
+        F.posexplode_outer("records").alias("pos", "rec"),
+    ).where(F.col("pos").isNotNull())
 
 
 def scan_json_dumps(files: DataFrame) -> DataFrame:

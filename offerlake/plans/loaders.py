@@ -143,8 +143,11 @@ def upsert_by_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every batch row; the batch is staged once since the plan reads it twice."""
     stored = read_table(spark, tables_dir, "offer_store")
-    return merge.upsert_outcomes(stored, _batch(spark, tables_dir))
+    staged_path = f"{new_run_dir(spark, 'upsert_outcomes')}/batch"
+    _batch(spark, tables_dir).write.parquet(staged_path)
+    return merge.upsert_outcomes(stored, spark.read.parquet(staged_path))
 
 
 def assign_offer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,14 +234,17 @@ def stage_files(
         F.when(~F.col("readable"), F.lit(UNREADABLE_FILE))
         .otherwise(F.try_element_at(first_fault, F.lit(1))["reason"])
         .alias("file_reason"),
-        F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce(
-            F.size(F.filter(F.col("items"), lambda x: x["reason"].isNull())), F.lit(0)
-        ).cast("bigint").alias("n_accepted"),
+        _count(F.col("items")).alias("n_records"),
+        _count(F.filter(F.col("items"), lambda x: x["reason"].isNull())).alias("n_accepted"),
         "items",
     )
 
 
+def _count(arr: Column) -> Column:
+    """Array length with NULL counted as 0 (``size(NULL)`` differs between SQL modes)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
+
+
 def staged_items(staged: DataFrame) -> DataFrame:
     """Explode staged files to one row per record: path, modified_at, file_reason, pos, reason, offer."""
     # explode_outer, then a filter above it: a plain explode makes the optimizer

@@ -371,3 +371,23 @@ def predict_missing_salary(spark: SparkSession, tables_dir: str, currency: str =
     from offerlake.operators.salary_model import predict_missing_salary as predict
 
     return predict(_offers(spark, tables_dir), currency)
+
+
+def salary_outliers(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    """B2b midpoints far outside their experience/category/currency peers (robust z-score)."""
+    from offerlake.operators.quality import salary_outliers as outliers
+
+    return outliers(_offers(spark, tables_dir), threshold)
+
+
+def company_hiring_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and distinct categories per company and month."""
+    from offerlake.operators.quality import company_hiring_trend as trend
+
+    return trend(_offers(spark, tables_dir))
+
+
+COMPANY_HIRING_TREND_SQL = """
+SELECT company, strftime(date_add, '%Y-%m') AS year_month, count(*) AS offers,
+       count(DISTINCT category) AS categories
+FROM offer_store WHERE date_add IS NOT NULL GROUP BY 1, 2"""

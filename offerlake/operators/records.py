@@ -190,7 +190,7 @@ def check_required(normalized: DataFrame) -> DataFrame:
 def stage_files(
     files: DataFrame, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
 ) -> DataFrame:
-    """One row per ``.json`` dump file with every record judged and normalized.
+    """One row per ``.json`` dump file with every record checked and normalized.
 
     Columns: path, modified_at, readable, file_reason (first fault of the file:
     ``unreadable_file`` or the first rejected record's reason), n_records,
@@ -201,12 +201,12 @@ def stage_files(
     from offerlake.sources.dumps import json_dump_files, with_records
 
     parsed = with_records(json_dump_files(files))
-    judged = F.transform(
+    checked = F.transform(
         F.col("records"),
         lambda r: F.struct(reject_reason(r).alias("reason0"), typed_record(r).alias("t")),
     )
     shaped = F.transform(
-        judged,
+        checked,
         lambda x: F.struct(
             x["reason0"].alias("reason0"),
             F.when(x["reason0"].isNull(), F.struct(*offer_columns(x["t"], prefix, site))).alias(

@@ -30,7 +30,7 @@ def scan_json_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record judged and (when accepted) normalized, from the one-pass file staging."""
+    """Every record checked and (when accepted) normalized, from the one-pass file staging."""
     return R.staged_items(R.stage_files(_files(spark, tables_dir)))
 
 

@@ -2,7 +2,7 @@
 
 A dump load runs as three written stages under one output folder:
 
-1. ``staged_files``: every ``.json`` dump with each record judged and normalized
+1. ``staged_files``: every ``.json`` dump with each record checked and normalized
    (one pass over the bodies, one file per row, no shuffle).
 2. ``quarantine``, ``unreadable_files`` and ``load_summary``: narrow projections
    of the staged files.

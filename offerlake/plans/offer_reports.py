@@ -191,7 +191,7 @@ def approx_technology_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.frequent_technologies(_offers(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL over the same tables (registered as views under their names) that
 # states what each report returns; the test suite compares the jobs with it.
 

@@ -31,7 +31,7 @@ from offerlake.sources.versioned import VersionedTable
 REQUIRED_NULL = "required_null"
 
 
-def judge_offers(offers: DataFrame) -> DataFrame:
+def with_reject_reason(offers: DataFrame) -> DataFrame:
     """Add the final reject reason: the extraction's, else ``required_null``."""
     payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
     return offers.withColumn(
@@ -44,14 +44,14 @@ def judge_offers(offers: DataFrame) -> DataFrame:
 
 def load_extracted(
     spark: SparkSession,
-    judged: DataFrame,
+    checked: DataFrame,
     stored: DataFrame,
     out_dir: str,
     arrival,
 ) -> VersionedTable:
     """Quarantine rejected pages and merge accepted ones into ``stored`` as a new version."""
     staged_path = f"{out_dir}/extracted"
-    judged.write.mode("errorifexists").parquet(staged_path)
+    checked.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     staged.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(
         f"{out_dir}/quarantine"
@@ -67,9 +67,9 @@ def load_saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "load_saved_pages")
     pages = read_table(spark, tables_dir, "saved_pages").select("path", "url", "html")
     layouts = read_table(spark, tables_dir, "page_layouts")
-    judged = judge_offers(P.offers_from_raw(P.read_pages(pages, layouts)))
+    checked = with_reject_reason(P.offers_from_raw(P.read_pages(pages, layouts)))
     stored = read_table(spark, tables_dir, "offer_store")
-    return load_extracted(spark, judged, stored, out, F.struct("path")).read()
+    return load_extracted(spark, checked, stored, out, F.struct("path")).read()
 
 
 # ---------------------------------------------------------------- archive
@@ -164,6 +164,6 @@ def load_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     offers = P.offers_from_raw(
         raw, link=F.col("url"), source=F.lit("url"), carry=("file", "line_no")
     )
-    judged = judge_offers(offers)
+    checked = with_reject_reason(offers)
     stored = read_table(spark, tables_dir, "offer_store")
-    return load_extracted(spark, judged, stored, out, F.struct("file", "line_no")).read()
+    return load_extracted(spark, checked, stored, out, F.struct("file", "line_no")).read()

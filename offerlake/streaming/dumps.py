@@ -4,7 +4,7 @@ Each micro-batch is handled by :class:`DumpStreamMerger` inside
 ``foreachBatch``:
 
 1. drop files whose path was loaded before (a path that arrives again is ignored);
-2. judge and normalize the records (the batch's staged files are written once);
+2. check and normalize the records (the batch's staged files are written once);
 3. merge the accepted records newest-wins into the latest table version, with
    arrival ``(modified_at, path, pos)`` after every stored row, and write the
    result as a new version: each arrival becomes visible whole or not at all;

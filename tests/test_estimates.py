@@ -49,7 +49,7 @@ def test_distinct_companies(spark, request, where):
 def test_frequent_technologies(spark, request, where):
     tables = request.getfixturevalue(where)
     con = duckdb.connect()
-    total = con.sql(f"SELECT count(*) FROM '{tables}/offer_store.parquet'").fetchone()[0]
+    total = con.sql(f"SELECT count(*) FROM '{tables}/offer_store.parquet'").fetchall()[0][0]
     counts = dict(con.sql(
         f"SELECT t, count(*) FROM (SELECT unnest(map_keys(tech_stack)) t FROM '{tables}/offer_store.parquet') GROUP BY 1"
     ).fetchall())

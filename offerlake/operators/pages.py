@@ -106,40 +106,27 @@ def with_layouts(pages: DataFrame, layouts: DataFrame, site: Column | None = Non
 # ---------------------------------------------------------------- the DOM pass
 
 
-def _sel(layout, field):
-    if layout is None:
-        return None
-    entry = layout.get(field) if isinstance(layout, dict) else None
-    if entry is None:
-        return None
-    extra = entry.get("extra") or {}
-    if not isinstance(extra, dict):
-        extra = dict(extra)
-    return entry.get("tag"), entry.get("class_name"), extra
-
-
-def _layout_dict(value):
+def _as_dict(value) -> dict:
+    """Arrow hands maps to pandas as dicts or as lists of (key, value) pairs."""
     if value is None:
-        return None
-    if isinstance(value, dict):
-        items = value.items()
-    else:
-        items = list(value)
+        return {}
+    return dict(value.items() if isinstance(value, dict) else value)
+
+
+def layout_selectors(value) -> dict:
+    """A page's layout column -> {field: (tag, class_name, extra dict)}."""
     out = {}
-    for k, v in items:
-        if v is None:
-            out[k] = None
-        elif isinstance(v, dict):
-            out[k] = v
-        else:
-            out[k] = {"tag": v["tag"], "class_name": v["class_name"], "extra": v["extra"]}
-        if out[k] is not None and out[k].get("extra") is not None and not isinstance(out[k]["extra"], dict):
-            out[k]["extra"] = dict(out[k]["extra"])
+    for field, entry in _as_dict(value).items():
+        if entry is not None:
+            out[field] = (entry["tag"], entry["class_name"], _as_dict(entry["extra"]))
     return out
 
 
-def read_page(html: str | None, layout: dict | None) -> dict:
-    """Raw strings of one page under one layout (see ``RAW_SCHEMA``)."""
+def read_page(html: str | None, layout: dict) -> dict:
+    """Raw strings of one page under one layout (see ``RAW_SCHEMA``).
+
+    ``layout`` maps a field to ``(tag, class_name, extra)``; absent fields stay NULL.
+    """
     root = H.parse(html or "")
     out = {
         "page_title": H.title_text(root),
@@ -154,14 +141,14 @@ def read_page(html: str | None, layout: dict | None) -> dict:
         "detail_pairs": None,
         "tech_cards": None,
     }
-    sel = _sel(layout, "title")
+    sel = layout.get("title")
     if sel:
         out["title"] = H.text(H.find(H.find(root, sel[0], sel[1]), "h1"))
     for field, column in (("company", "company"), ("location", "location_text"), ("category", "category_text")):
-        sel = _sel(layout, field)
+        sel = layout.get(field)
         if sel:
             out[column] = H.text(H.find(root, sel[0], sel[1]))
-    sel = _sel(layout, "salary")
+    sel = layout.get("salary")
     if sel:
         tag, cls, extra = sel
         out["salary_cards"] = [
@@ -171,7 +158,7 @@ def read_page(html: str | None, layout: dict | None) -> dict:
             }
             for card in H.find_all(root, tag, cls)
         ]
-    sel = _sel(layout, "details")
+    sel = layout.get("details")
     if sel:
         tag, cls, extra = sel
         out["detail_pairs"] = [
@@ -181,7 +168,7 @@ def read_page(html: str | None, layout: dict | None) -> dict:
             }
             for label in H.find_all(root, tag, cls)
         ]
-    sel = _sel(layout, "technology_level")
+    sel = layout.get("technology_level")
     if sel:
         tag, cls, extra = sel
         out["tech_cards"] = [
@@ -207,7 +194,7 @@ def _reader(carry: tuple[str, ...]):
                     batch["html"], batch["layout"],
                 )
             ):
-                raw = read_page(html, _layout_dict(layout))
+                raw = read_page(html, layout_selectors(layout))
                 raw.update(path=path, url=url, site=site, published_text=published)
                 for c, values in zip(carry, extra):
                     raw[c] = values.iloc[i]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_table
-from offerlake.streaming import dumps, links, pages
+from offerlake.streaming import dumps, links, months, pages
 from offerlake.streaming.sources import run_available, stream_table
 
 
@@ -26,10 +26,13 @@ def stream_load_json_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_offers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_offers_by_month")
-    merger = dumps.DumpStreamMerger(spark, out, stored=None, month_counts=True)
     files = stream_table(spark, tables_dir, "dump_files")
-    run_available(dumps.stream_merge(files, merger, f"{out}/checkpoint"))
-    return merger.counts.read()
+    sink = months.MonthCountSink(spark, out)
+    moves = months.month_moves(months.keyed_records(files))
+    run_available(
+        moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint")
+    )
+    return sink.result()
 
 
 def stream_link_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:

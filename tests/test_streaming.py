@@ -61,3 +61,39 @@ def test_split_batches_and_replay(spark, sf001):
     got = payload_rows(merger.table.read())
     want = model_rows(MM.merge(MM.stored_rows(sf001), _stream_model(sf001)))
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+def test_month_counts_over_several_batches_and_restart(spark, sf001):
+    import duckdb
+
+    from offerlake.schema import DUMP_FILES
+    from offerlake.streaming import months
+    from offerlake.streaming.sources import run_available
+
+    folder = new_run_dir(spark, "test_month_stream")
+    landing = f"{folder}/landing"
+    import os
+
+    os.makedirs(landing)
+    con = duckdb.connect()
+    files = con.sql(f"SELECT path FROM '{sf001}/dump_files.parquet' ORDER BY modified_at, path").fetchall()
+    thirds = [files[i::3] for i in range(3)]
+    for i, part in enumerate(thirds):
+        names = ", ".join("'" + p[0].replace("'", "''") + "'" for p in part) or "''"
+        con.sql(f"COPY (SELECT * FROM '{sf001}/dump_files.parquet' WHERE path IN ({names})) "
+                f"TO '{landing}/dumps-{i}.parquet' (FORMAT PARQUET)")
+
+    def run():
+        stream = spark.readStream.schema(DUMP_FILES).option("maxFilesPerTrigger", 1).parquet(landing)
+        sink = months.MonthCountSink(spark, folder)
+        moves = months.month_moves(months.keyed_records(stream))
+        run_available(moves.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint"))
+        return sink
+
+    sink = run()
+    assert len(sink.counts.versions()) == 3
+    want = spark_rows(reports.offers_by_month(loaders.rebuild_offers_from_dumps(spark, sf001)))
+    assert Counter(spark_rows(sink.result())) == Counter(want)
+    again = run()
+    assert len(again.counts.versions()) == 3
+    assert Counter(spark_rows(again.result())) == Counter(want)

@@ -52,23 +52,36 @@ class Comment(Text):
     kind = "comment"
 
 
+class Document(Node):
+    """The root node; also indexes every element by tag name in document order."""
+
+    __slots__ = ("by_tag",)
+
+    def __init__(self):
+        super().__init__("[document]", {}, None)
+        self.by_tag: dict[str, list[Node]] = {}
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("[document]", {}, None)
+        self.root = Document()
         self.stack = [self.root]
 
-    def handle_starttag(self, tag, attrs):
+    def _add(self, tag, attrs) -> Node:
         parent = self.stack[-1]
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
         parent.children.append(node)
+        self.root.by_tag.setdefault(tag, []).append(node)
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self._add(tag, attrs)
         if tag not in VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
-        parent.children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -85,7 +98,7 @@ class _Builder(HTMLParser):
         self.stack[-1].children.append(Comment(data))
 
 
-def parse(html: str) -> Node:
+def parse(html: str) -> Document:
     builder = _Builder()
     try:
         builder.feed(html)
@@ -124,14 +137,21 @@ def matches(node: Node, tag: str | None, class_name: str | None) -> bool:
     return class_name in node.classes or class_name == " ".join(node.classes)
 
 
+def _candidates(node: Node, tag: str | None):
+    """Elements that may match, in document order: the tag index for a whole document."""
+    if tag and isinstance(node, Document):
+        return node.by_tag.get(tag, ())
+    return iter_elements(node)
+
+
 def find_all(node: Node, tag: str | None, class_name: str | None = None):
-    return [e for e in iter_elements(node) if matches(e, tag, class_name)]
+    return [e for e in _candidates(node, tag) if matches(e, tag, class_name)]
 
 
 def find(node: Node | None, tag: str | None, class_name: str | None = None) -> Node | None:
     if node is None:
         return None
-    for e in iter_elements(node):
+    for e in _candidates(node, tag):
         if matches(e, tag, class_name):
             return e
     return None
@@ -156,7 +176,7 @@ def title_text(root: Node) -> str | None:
 
 def first_attr(root: Node, tag: str, attr: str, value: str, wanted: str) -> str | None:
     """``wanted`` attribute of the first ``tag`` whose ``attr`` holds ``value`` and that has one."""
-    for e in iter_elements(root):
+    for e in _candidates(root, tag):
         if e.tag != tag:
             continue
         held = e.attrs.get(attr)

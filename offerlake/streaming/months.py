@@ -96,6 +96,9 @@ def _update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
 
 def month_moves(records: DataFrame) -> DataFrame:
     """Streaming ``(year_month, delta)`` rows from keyed records (stateful per key)."""
+    from offerlake.session import ship_package
+
+    ship_package(records.sparkSession)
     return records.groupBy(*NATURAL_KEY, "solo").applyInPandasWithState(
         _update, MOVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

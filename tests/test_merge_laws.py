@@ -42,3 +42,17 @@ def test_parts_in_path_order_equal_one_load(spark, request, where):
     step = merge.build_table(_batch(spark, first)).cache()
     parts = merge.upsert_batch(step, _batch(spark, second))
     assert Counter(spark_rows(parts.select(COLS))) == Counter(spark_rows(whole.select(COLS)))
+
+
+def test_result_and_ids_do_not_depend_on_partitioning(spark, sf001):
+    stored = read_table(spark, sf001, "offer_store")
+    files = read_table(spark, sf001, "dump_files")
+    base = Counter(spark_rows(merge.upsert_batch(stored, _batch(spark, files))))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        batch = _batch(spark, files).repartition(5, "arrival")
+        other = Counter(spark_rows(merge.upsert_batch(stored.repartition(7), batch)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert other == base

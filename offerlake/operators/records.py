@@ -79,10 +79,34 @@ RECORD_TYPE = (
     "struct<title: string, company_name: string, city: string, marker_icon: string, "
     "published_at: string, experience_level: string, workplace_type: string, id: string, "
     "employment_types: array<struct<type: string, "
-    "salary: struct<`from`: decimal(18,2), `to`: decimal(18,2), currency: string>>>, "
-    "skills: array<struct<name: string, level: int>>>"
+    "salary: struct<`from`: variant, `to`: variant, currency: string>>>, "
+    "skills: array<struct<name: string, level: variant>>>"
 )
 
+_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def _digits(v: Column) -> Column:
+    """True for a JSON string made only of ASCII digits."""
+    return (F.schema_of_variant(v) == "STRING") & F.try_variant_get(v, "$", "string").rlike(
+        "^[0-9]+$"
+    )
+
+
+def salary_bound(v: Column) -> Column:
+    """A JSON number or an all-digit string as decimal(18,2); any other value gives NULL."""
+    kind = F.schema_of_variant(v)
+    numeric = kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(numeric | _digits(v), F.try_variant_get(v, "$", "decimal(18,2)"))
+
+
+def skill_level(v: Column) -> Column:
+    """A JSON integer or an all-digit string as int; any other value gives NULL."""
+    return F.when(
+        F.schema_of_variant(v).isin(*_INTEGER_TYPES) | _digits(v),
+        F.try_variant_get(v, "$", "int"),
+    )
+
 
 def typed_record(rec: Column) -> Column:
     """The record's fields as one typed struct (see ``RECORD_TYPE``)."""
@@ -101,8 +125,8 @@ def salary_map(t: Column) -> Column:
         lambda e: F.struct(
             F.coalesce(e["type"], F.lit("")).alias("key"),
             F.struct(
-                e["salary"]["from"].alias("from"),
-                e["salary"]["to"].alias("to"),
+                salary_bound(e["salary"]["from"]).alias("from"),
+                salary_bound(e["salary"]["to"]).alias("to"),
                 e["salary"]["currency"].alias("currency"),
             ).alias("value"),
         ),
@@ -120,7 +144,7 @@ def tech_stack_map(t: Column) -> Column:
     """Skill name (exact) -> integer level; digit strings count, other values give NULL."""
     skills = F.coalesce(t["skills"], F.array())
     entries = F.transform(
-        skills, lambda s: F.struct(s["name"].alias("key"), s["level"].alias("value"))
+        skills, lambda s: F.struct(s["name"].alias("key"), skill_level(s["level"]).alias("value"))
     )
     return last_wins_map(entries)
 

@@ -81,7 +81,7 @@ def to_dec(v):
         return None
     if isinstance(v, (int, float)):
         return round(float(v), 2)
-    if isinstance(v, str) and re.fullmatch(r"\d+(\.\d+)?", v):
+    if isinstance(v, str) and re.fullmatch(r"[0-9]+", v):
         return round(float(decimal.Decimal(v)), 2)
     return None
 
@@ -91,7 +91,7 @@ def to_level(v):
         return None
     if isinstance(v, int):
         return v
-    if isinstance(v, str) and re.fullmatch(r"\d+", v):
+    if isinstance(v, str) and re.fullmatch(r"[0-9]+", v):
         return int(v)
     return None
 

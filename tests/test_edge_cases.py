@@ -144,3 +144,19 @@ def test_record_rules(spark):
     assert (staged["d/c.json"].readable, staged["d/c.json"].file_reason) == (False, "unreadable_file")
     assert staged["d/a.json"].file_reason == "null_field"
     assert staged["d/a.json"].n_accepted == 1
+
+
+def test_bound_and_level_value_rules(spark):
+    # Made-up records: bounds and levels in every JSON shape.
+    body = ('[{"title": "A", "company_name": "C", "employment_types": ['
+            '{"type": "a", "salary": {"from": "10000", "to": 12.5, "currency": "pln"}},'
+            '{"type": "b", "salary": {"from": "12.5", "to": true, "currency": "pln"}},'
+            '{"type": "c", "salary": {"from": "abc", "to": 1e3, "currency": null}}],'
+            ' "skills": [{"name": "a", "level": 3}, {"name": "b", "level": "4"}, {"name": "c", "level": 2.5},'
+            ' {"name": "d", "level": "high"}, {"name": "e", "level": true}]}]')
+    files = spark.createDataFrame([("d/a.json", D(2023, 1, 1), body)], "path string, modified_at timestamp_ntz, body string")
+    row = R.normalize(dumps.scan_records(files)).first()
+    bounds = {k: (None if v["from"] is None else float(v["from"]), None if v["to"] is None else float(v["to"]))
+              for k, v in row.salary.items()}
+    assert bounds == {"a": (10000.0, 12.5), "b": (None, None), "c": (None, 1000.0)}
+    assert row.tech_stack == {"a": 3, "b": 4, "c": None, "d": None, "e": None}

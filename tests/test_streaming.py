@@ -97,3 +97,28 @@ def test_month_counts_over_several_batches_and_restart(spark, sf001):
     again = run()
     assert len(again.counts.versions()) == 3
     assert Counter(spark_rows(again.result())) == Counter(want)
+
+
+def test_batch_stopped_midway_replays_to_the_same_table(spark, sf001, monkeypatch):
+    from offerlake.streaming import dumps as stream_dumps
+
+    files = read_table(spark, sf001, "dump_files")
+    stored = read_table(spark, sf001, "offer_store")
+    merger = DumpStreamMerger(spark, new_run_dir(spark, "test_stream_stop"), stored=stored)
+    real = stream_dumps.batches.write_batch
+
+    def stop_before_paths(df, root, batch_id, fmt="parquet"):
+        if root.endswith("loaded_paths"):
+            raise RuntimeError("stopped")
+        return real(df, root, batch_id, fmt)
+
+    monkeypatch.setattr(stream_dumps.batches, "write_batch", stop_before_paths)
+    with pytest.raises(RuntimeError):
+        merger(files, 0)
+    monkeypatch.setattr(stream_dumps.batches, "write_batch", real)
+    merger(files, 0)
+    got = payload_rows(merger.table.read())
+    want = model_rows(MM.merge(MM.stored_rows(sf001), _stream_model(sf001)))
+    assert Counter(got) == Counter(want), diff(got, want)
+    rejected = sum(1 for r in MM.M.records(sf001) if r[4] is not None)
+    assert merger.quarantine().count() == rejected

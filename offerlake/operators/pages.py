@@ -263,22 +263,34 @@ def parse_contract(text: Column) -> Column:
 
 
 def salary_outcome(cards: Column) -> Column:
-    """struct(reason, salary) from the salary cards (first failing card decides)."""
-    faults = F.transform(
+    """struct(reason, salary) from the salary cards (first failing card decides).
+
+    Each card is parsed once; the checks then run in the card's order: amount
+    element present, contract element present, amount valid, contract valid.
+    """
+    parsed = F.transform(
         cards,
-        lambda c: F.when(c["amount"].isNull() | c["contract"].isNull(), F.lit("missing"))
-        .when(~amount_valid(c["amount"]), F.lit(BAD_SALARY))
-        .when(~contract_valid(c["contract"]), F.lit(BAD_CONTRACT)),
+        lambda c: F.struct(
+            (c["amount"].isNull() | c["contract"].isNull()).alias("missing"),
+            parse_amount(c["amount"]).alias("amount"),
+            parse_contract(c["contract"]).alias("contract"),
+        ),
+    )
+    faults = F.transform(
+        parsed,
+        lambda p: F.when(p["missing"], F.lit("missing"))
+        .when(~p["amount"]["valid"], F.lit(BAD_SALARY))
+        .when(~p["contract"]["valid"], F.lit(BAD_CONTRACT)),
     )
     first = F.try_element_at(F.filter(faults, lambda f: f.isNotNull()), F.lit(1))
     entries = F.transform(
-        cards,
-        lambda c: F.struct(
-            parse_contract(c["contract"])["contract_type"].alias("key"),
+        parsed,
+        lambda p: F.struct(
+            p["contract"]["contract_type"].alias("key"),
             F.struct(
-                parse_amount(c["amount"])["pay_from"].alias("from"),
-                parse_amount(c["amount"])["pay_to"].alias("to"),
-                parse_amount(c["amount"])["currency"].alias("currency"),
+                p["amount"]["pay_from"].alias("from"),
+                p["amount"]["pay_to"].alias("to"),
+                p["amount"]["currency"].alias("currency"),
             )
             .cast(SALARY_RANGE)
             .alias("value"),

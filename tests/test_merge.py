@@ -93,3 +93,11 @@ def test_upsert_outcomes(spark, request, where):
     got = spark_rows(L.upsert_outcomes(spark, tables))
     want = [tuple(canon(v) for v in r) for r in MM.outcomes(MM.stored_rows(tables), MM.batch_rows(tables))]
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+def test_salary_report_from_dumps_is_the_report_of_the_merge(spark, sf001):
+    from offerlake.operators import reports
+
+    got = spark_rows(L.salary_report_from_dumps(spark, sf001))
+    want = spark_rows(reports.avg_salary(L.upsert_batch(spark, sf001)))
+    assert Counter(got) == Counter(want) and got

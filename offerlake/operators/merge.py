@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.schema import NATURAL_KEY, OFFER_COLUMNS, PAYLOAD_COLUMNS
+from offerlake.schema import NATURAL_KEY, OFFER, OFFER_COLUMNS, PAYLOAD_COLUMNS
 
 ID_BUCKETS = 4096
 
@@ -49,7 +49,6 @@ def tag_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     batch_arrival_type = batch.schema["arrival"].dataType.simpleString()
     stored_rows = stored.select(
-        F.lit(None).cast("bigint").alias("incoming_id"),
         F.col("id").alias("stored_id"),
         *PAYLOAD_COLUMNS,
         F.struct(
@@ -59,9 +58,6 @@ def tag_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
         ).alias("arrival"),
     )
     batch_rows = batch.select(
-        (F.col("id") if "id" in batch.columns else F.lit(None).cast("bigint")).alias(
-            "incoming_id"
-        ),
         F.lit(None).cast("bigint").alias("stored_id"),
         *PAYLOAD_COLUMNS,
         F.struct(
@@ -144,16 +140,10 @@ def upsert_by_link(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def build_table(batch: DataFrame) -> DataFrame:
     """A first table version from a batch alone (no stored rows)."""
-    empty = batch.sparkSession.createDataFrame([], _offer_schema())
+    empty = batch.sparkSession.createDataFrame([], OFFER)
     return upsert(empty, batch, NATURAL_KEY, F.col("location").isNull(), max_stored_id=0)
 
 
-def _offer_schema():
-    from offerlake.schema import OFFER
-
-    return OFFER
-
-
 # ---------------------------------------------------------------- outcomes
 
 

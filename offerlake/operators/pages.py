@@ -8,7 +8,7 @@ publication time (a regex over the raw page) and the title slug.
 
 The layout of each page's site travels with the page as a column: the layout
 table (one row per site and field) is collapsed to one row per site and
-broadcast after a row-count check, so no per-page lookup leaves the executor.
+broadcast after a row-count check (a shuffle join beyond it), so no per-page lookup leaves the executor.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ CONTRACT = r"(?U)-\s*(\w+)$"
 BAD_SALARY = "bad_salary"
 BAD_CONTRACT = "bad_contract"
 
-# Layouts are tiny (sites x 8 fields); refuse to broadcast if that ever stops holding.
+# Layouts are tiny (sites x 8 fields); beyond this many rows the join shuffles instead.
 MAX_LAYOUT_ROWS = 10_000
 
 SITE_OF_PATH = r"^pages/([^/]+)/"
@@ -93,14 +93,13 @@ def site_layouts(layouts: DataFrame) -> DataFrame:
 
 
 def with_layouts(pages: DataFrame, layouts: DataFrame, site: Column | None = None) -> DataFrame:
-    """Attach each page's site layout (a checked broadcast of the per-site table)."""
-    rows = layouts.count()
-    if rows > MAX_LAYOUT_ROWS:
-        raise ValueError(f"page_layouts has {rows} rows; expected a small fixed table")
+    """Attach each page's site layout: a broadcast of the per-site table when its row
+    count is within the bound, an ordinary shuffle join otherwise."""
+    per_site = site_layouts(layouts)
+    if layouts.count() <= MAX_LAYOUT_ROWS:
+        per_site = F.broadcast(per_site)
     site = F.regexp_extract("path", SITE_OF_PATH, 1) if site is None else site
-    return pages.withColumn("site", site).join(
-        F.broadcast(site_layouts(layouts)), "site", "left"
-    )
+    return pages.withColumn("site", site).join(per_site, "site", "left")
 
 
 # ---------------------------------------------------------------- the DOM pass

@@ -191,13 +191,16 @@ def technology_levels(offers: DataFrame) -> DataFrame:
 
 
 def top_technologies(offers: DataFrame, n: int = 15) -> DataFrame:
-    """All level rows of the ``n`` technologies with the greatest total."""
+    """All level rows of the ``n`` technologies with the greatest total.
+
+    The top list comes from the same per-level aggregate as the rows it
+    selects, so the scan and its shuffle are shared (Spark reuses the exchange).
+    """
     levels = technology_levels(offers)
-    totals = offers.select(F.explode(F.map_keys("tech_stack")).alias("technology")).groupBy(
-        "technology"
-    ).agg(F.count(F.lit(1)).alias("total_for_tech"))
     top = (
-        totals.orderBy(F.col("total_for_tech").desc(), F.col("technology").asc())
+        levels.select("technology", "total_for_tech")
+        .distinct()
+        .orderBy(F.col("total_for_tech").desc(), F.col("technology").asc())
         .limit(n)
         .select("technology")
     )
@@ -211,21 +214,32 @@ def top_technologies(offers: DataFrame, n: int = 15) -> DataFrame:
 
 
 def technology_demand_by_month(offers: DataFrame) -> DataFrame:
-    """Share of each month's offers that list each technology (undated offers left out)."""
-    dated = offers.where(F.col("date_add").isNotNull()).select(
-        year_month(F.col("date_add")).alias("year_month"), "tech_stack"
-    )
-    month_totals = dated.groupBy("year_month").agg(F.count(F.lit(1)).alias("month_offers"))
-    per_tech = (
-        dated.select("year_month", F.explode(F.map_keys("tech_stack")).alias("technology"))
+    """Share of each month's offers that list each technology (undated offers left out).
+
+    One scan: every row also contributes a NULL "technology" entry (map keys are
+    never NULL), so the same aggregate yields the month's row count, which a
+    window over the few aggregated rows of each month attaches to its technologies.
+    """
+    dated = offers.where(F.col("date_add").isNotNull())
+    keys = F.coalesce(F.map_keys("tech_stack"), F.array().cast("array<string>"))
+    entries = F.concat(F.array(F.lit(None).cast("string")), keys)
+    counts = (
+        dated.select(year_month(F.col("date_add")).alias("year_month"), F.explode(entries).alias("technology"))
         .groupBy("year_month", "technology")
         .agg(F.count(F.lit(1)).alias("offers"))
     )
-    return per_tech.join(month_totals, "year_month").select(
-        "year_month",
-        "technology",
-        "offers",
-        (F.col("offers") / F.col("month_offers")).cast("double").alias("share"),
+    month_rows = F.max(F.when(F.col("technology").isNull(), F.col("offers"))).over(
+        Window.partitionBy("year_month")
+    )
+    return (
+        counts.withColumn("month_offers", month_rows)
+        .where(F.col("technology").isNotNull())
+        .select(
+            "year_month",
+            "technology",
+            "offers",
+            (F.col("offers") / F.col("month_offers")).cast("double").alias("share"),
+        )
     )
 
 

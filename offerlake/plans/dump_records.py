@@ -130,3 +130,24 @@ def offer_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("date_add").alias("first_published"),
         F.max("date_add").alias("last_published"),
     )
+
+
+def offer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per natural key: first and last dump that carried it, and the days in between.
+
+    A dump's write time says when the posting was visible, so ``days_listed``
+    follows how long offers stay open.  Keys with a NULL location do not occur
+    in dumps (an absent city is '').
+    """
+    items = R.staged_items(R.stage_files(_files(spark, tables_dir)))
+    accepted = items.where(F.col("reason").isNull()).select(
+        "modified_at", *[F.col(f"offer.{c}").alias(c) for c in NATURAL_KEY]
+    )
+    spans = accepted.groupBy(*NATURAL_KEY).agg(
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
+        F.count_distinct(F.to_date("modified_at")).alias("days_seen"),
+    )
+    return spans.withColumn(
+        "days_listed", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).cast("bigint")
+    )

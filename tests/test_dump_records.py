@@ -110,3 +110,16 @@ def test_reject_reason_counts(spark, request, where):
             files.setdefault(key, set()).add(p)
     want = [k + (n, len(files[k])) for k, n in rej.items()]
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+def test_offer_lifetime(spark, sf001):
+    spans = {}
+    for p, modified_at, _, _, why, o in M.records(sf001):
+        if why is not None:
+            continue
+        k = (o["title"], o["company"], o["location"], o["category"])
+        spans.setdefault(k, []).append(modified_at)
+    want = [k + (min(v), max(v), len({d.date() for d in v}), (max(v).date() - min(v).date()).days)
+            for k, v in spans.items()]
+    got = spark_rows(D.offer_lifetime(spark, sf001))
+    assert Counter(got) == Counter(want), diff(got, want)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlake.operators import filters, merge, reports
 from offerlake.operators import records as R
-from offerlake.schema import OFFER, OFFER_COLUMNS, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
+from offerlake.schema import OFFER, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
 from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.plans import link_jobs, loaders, offer_reports, page_jobs, stream_jobs
+from offerlake.plans import link_jobs, loaders, page_jobs, stream_jobs
 from offerlake.operators import reports
 from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_table

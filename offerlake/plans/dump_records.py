@@ -151,3 +151,28 @@ def offer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.withColumn(
         "days_listed", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).cast("bigint")
     )
+
+
+# DuckDB statement of the record reject rules: JSON functions tell an absent key
+# (SQL NULL from json_extract) from an explicit null (json_type 'NULL').
+REJECT_BAD_RECORDS_SQL = """
+WITH files AS (
+  SELECT path, body FROM dump_files
+  WHERE ends_with(path, '.json') AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), recs AS (
+  SELECT path, p.pos::INTEGER AS pos, json_extract(body, '$[' || p.pos || ']') AS rec
+  FROM files, LATERAL (SELECT unnest(range(json_array_length(body)::BIGINT)) AS pos) p
+)
+SELECT path, pos,
+  CASE
+    WHEN json_extract(rec, '$.title') IS NULL OR json_extract(rec, '$.company_name') IS NULL THEN 'missing_key'
+    WHEN json_type(rec, '$.city') = 'NULL' OR json_type(rec, '$.marker_icon') = 'NULL'
+      OR json_type(rec, '$.published_at') = 'NULL' OR json_type(rec, '$.experience_level') = 'NULL'
+      OR json_type(rec, '$.workplace_type') = 'NULL' OR json_type(rec, '$.id') = 'NULL' THEN 'null_field'
+    WHEN json_type(rec, '$.employment_types') = 'ARRAY' AND len(list_filter(
+      json_extract(rec, '$.employment_types[*]'), lambda e: json_type(e, '$.type') = 'NULL')) > 0 THEN 'null_contract_type'
+    WHEN json_type(rec, '$.skills') = 'ARRAY' AND len(list_filter(
+      json_extract(rec, '$.skills[*]'), lambda s: json_extract(s, '$.name') IS NULL OR json_extract(s, '$.level') IS NULL
+                                          OR json_type(s, '$.name') = 'NULL')) > 0 THEN 'bad_skill'
+  END AS reason
+FROM recs"""

@@ -123,3 +123,12 @@ def test_offer_lifetime(spark, sf001):
             for k, v in spans.items()]
     got = spark_rows(D.offer_lifetime(spark, sf001))
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_reject_bad_records_against_sql(spark, request, where):
+    from tests.compare import duck_rows
+
+    tables = request.getfixturevalue(where)
+    got, want = spark_rows(D.reject_bad_records(spark, tables)), duck_rows(tables, D.REJECT_BAD_RECORDS_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)

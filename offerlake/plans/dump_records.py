@@ -176,3 +176,25 @@ SELECT path, pos,
                                           OR json_type(s, '$.name') = 'NULL')) > 0 THEN 'bad_skill'
   END AS reason
 FROM recs"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH judged AS ({REJECT_BAD_RECORDS_SQL.strip()}),
+accepted AS (
+  SELECT j.path, count(*) AS n
+  FROM judged j JOIN (
+    SELECT path, p.pos::INTEGER AS pos, json_extract(body, '$[' || p.pos || ']') AS rec
+    FROM dump_files, LATERAL (SELECT unnest(range(json_array_length(body)::BIGINT)) AS pos) p
+    WHERE ends_with(path, '.json') AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+  ) r USING (path, pos)
+  WHERE j.reason IS NULL AND json_type(r.rec, '$.title') <> 'NULL' AND json_type(r.rec, '$.company_name') <> 'NULL'
+  GROUP BY j.path
+), files AS (
+  SELECT path,
+         coalesce(json_valid(body) AND json_type(body::JSON) = 'ARRAY', false) AS readable,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+              THEN json_array_length(body)::BIGINT ELSE 0 END AS records
+  FROM dump_files WHERE ends_with(path, '.json')
+)
+SELECT f.path, f.readable, f.records, coalesce(a.n, 0)::BIGINT AS accepted,
+       (f.records - coalesce(a.n, 0))::BIGINT AS rejected, coalesce(a.n, 0) > 0 AS loaded
+FROM files f LEFT JOIN accepted a USING (path)"""

@@ -132,3 +132,12 @@ def test_reject_bad_records_against_sql(spark, request, where):
     tables = request.getfixturevalue(where)
     got, want = spark_rows(D.reject_bad_records(spark, tables)), duck_rows(tables, D.REJECT_BAD_RECORDS_SQL)
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_load_summary_against_sql(spark, request, where):
+    from tests.compare import duck_rows
+
+    tables = request.getfixturevalue(where)
+    got, want = spark_rows(D.load_summary(spark, tables)), duck_rows(tables, D.LOAD_SUMMARY_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)

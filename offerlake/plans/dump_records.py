@@ -198,3 +198,22 @@ accepted AS (
 SELECT f.path, f.readable, f.records, coalesce(a.n, 0)::BIGINT AS accepted,
        (f.records - coalesce(a.n, 0))::BIGINT AS rejected, coalesce(a.n, 0) > 0 AS loaded
 FROM files f LEFT JOIN accepted a USING (path)"""
+
+# DuckDB statement of published_at parsing: the same shape check, then a
+# zone-aware cast whose instant is shown as UTC wall-clock time.
+NORMALIZE_TIMESTAMP_SQL = r"""
+WITH files AS (
+  SELECT path, body FROM dump_files
+  WHERE ends_with(path, '.json') AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), recs AS (
+  SELECT path, p.pos::INTEGER AS pos, json_extract(body, '$[' || p.pos || ']') AS rec
+  FROM files, LATERAL (SELECT unnest(range(json_array_length(body)::BIGINT)) AS pos) p
+), texts AS (
+  SELECT path, pos, CASE WHEN json_type(rec, '$.published_at') = 'VARCHAR'
+                         THEN json_extract_string(rec, '$.published_at') END AS t
+  FROM recs
+)
+SELECT path, pos,
+  CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+       THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ)) END AS date_add
+FROM texts"""

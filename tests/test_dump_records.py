@@ -141,3 +141,12 @@ def test_load_summary_against_sql(spark, request, where):
     tables = request.getfixturevalue(where)
     got, want = spark_rows(D.load_summary(spark, tables)), duck_rows(tables, D.LOAD_SUMMARY_SQL)
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_normalize_timestamp_against_sql(spark, request, where):
+    from tests.compare import duck_rows
+
+    tables = request.getfixturevalue(where)
+    got, want = spark_rows(D.normalize_timestamp(spark, tables)), duck_rows(tables, D.NORMALIZE_TIMESTAMP_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)

@@ -217,3 +217,18 @@ SELECT path, pos,
   CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
        THEN timezone('UTC', try_cast(t AS TIMESTAMPTZ)) END AS date_add
 FROM texts"""
+
+CHECK_REQUIRED_FIELDS_SQL = f"""
+WITH judged AS ({REJECT_BAD_RECORDS_SQL.strip()}),
+recs AS (
+  SELECT path, p.pos::INTEGER AS pos, json_extract(body, '$[' || p.pos || ']') AS rec
+  FROM dump_files, LATERAL (SELECT unnest(range(json_array_length(body)::BIGINT)) AS pos) p
+  WHERE ends_with(path, '.json') AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), missing AS (
+  SELECT r.path, r.pos,
+         list_filter([CASE WHEN json_type(r.rec, '$.title') = 'NULL' THEN 'title' END,
+                      CASE WHEN json_type(r.rec, '$.company_name') = 'NULL' THEN 'company' END],
+                     lambda x: x IS NOT NULL) AS missing
+  FROM recs r JOIN judged j USING (path, pos) WHERE j.reason IS NULL
+)
+SELECT path, pos, len(missing) = 0 AS valid, missing FROM missing"""

@@ -150,3 +150,12 @@ def test_normalize_timestamp_against_sql(spark, request, where):
     tables = request.getfixturevalue(where)
     got, want = spark_rows(D.normalize_timestamp(spark, tables)), duck_rows(tables, D.NORMALIZE_TIMESTAMP_SQL)
     assert Counter(got) == Counter(want), diff(got, want)
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_check_required_fields_against_sql(spark, request, where):
+    from tests.compare import duck_rows
+
+    tables = request.getfixturevalue(where)
+    got, want = spark_rows(D.check_required_fields(spark, tables)), duck_rows(tables, D.CHECK_REQUIRED_FIELDS_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)

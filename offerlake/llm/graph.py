@@ -51,3 +51,15 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return stars.select("node", F.col("root").alias("component"))
         before = now
+
+
+# Keys up to this many rows are sent to every executor; each takes a few dozen bytes there.
+BROADCAST_KEYS = 500_000
+
+
+def few_or_hashed(keys: DataFrame) -> DataFrame:
+    """Mark a narrow key table for joining: broadcast when counted small, else a shuffled hash join.
+
+    Counts the table, so pass one that is ``settled``.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("shuffle_hash")

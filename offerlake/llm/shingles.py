@@ -78,8 +78,8 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         row = last
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each lower-cased word, and each text's first word (plus the end)."""
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each lower-cased word, each text's first word (plus the end), and where words begin."""
     n = len(data)
     word = np.zeros(n + 1, bool)
     np.logical_not(_SPACE[data], out=word[:n])
@@ -93,7 +93,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _UP.upto(n)[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * _DOWN.upto(n + 1)[begin] + (end - begin).astype(np.uint64))
-    return hashes, np.searchsorted(begin, starts)
+    return hashes, np.searchsorted(begin, starts), begin
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +102,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Takes one slice, so that row numbers fit above the hash bits.
     """
     data, starts = text_bytes(texts)
-    words, first = word_hashes(data, starts)
+    words, first, _ = word_hashes(data, starts)
     n = len(words)
     counts = np.diff(first)
     end = np.repeat(first[1:], counts)

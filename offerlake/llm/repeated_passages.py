@@ -210,13 +210,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = settled(docs.mapInArrow(_anchored(length), "doc_id long, anchor long, digest long, begin long, more int, ahead int"))
-    classes = runs.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "begin", "more", "ahead")).alias("one"))
-    classes = settled(classes)
-    whole = (
-        runs.join(classes.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"])
-        .select("doc_id", "begin", (F.col("begin") + F.col("more") + length).alias("end"))
+    # Most anchors occur once; they are left out before anything else is gathered.
+    again = (
+        runs.groupBy("anchor")
+        .agg(F.count("*").alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .filter("times > 1")
+        .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
     )
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("stretches"), F.min("times").alias("least")).filter("stretches > 1 and least = 1")
+    shared = settled(runs.join(again, "anchor"))
+    differ = shared.filter("differ")
+    classes = settled(
+        differ.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "begin", "more", "ahead")).alias("one"))
+    )
+    equal = differ.join(classes.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"]).select(shared.columns)
+    whole = shared.filter("not differ").unionByName(equal).select("doc_id", "begin", (F.col("begin") + F.col("more") + length).alias("end"))
+    mixed = classes.groupBy("anchor").agg(F.count("*").alias("stretches"), F.min("times").alias("least")).filter("least = 1")
     asked = mixed.count()
     groups = max(1, asked // (TASK_STRETCHES // 4))
     group = F.when(F.col("stretches") <= GROUP_STRETCHES, F.pmod(F.xxhash64("anchor"), F.lit(groups))).otherwise(-1)

@@ -92,6 +92,9 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         parent = self.stack[-1]
         cls = RawText if parent.tag in RAW_TEXT else Text
+        # The parser hands over text in pieces around a bare "<"; they are one text node.
+        if parent.children and type(parent.children[-1]) is cls:
+            data = parent.children.pop() + data
         parent.children.append(cls(data))
 
     def handle_comment(self, data):

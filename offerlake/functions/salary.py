@@ -36,5 +36,11 @@ def counted(range_struct: Column) -> Column:
 
 
 def rounded_mean(x: Column) -> Column:
-    """Mean rounded half away from zero to a whole number, as a double."""
-    return F.round(F.avg(x), 0).cast("double")
+    """Mean of whole numbers rounded half away from zero to a whole number, as a double.
+
+    Rounds once, from the exact sum: the quotient of ``2 |sum| + count`` by ``2 count``.
+    """
+    total, count = F.sum(x), F.count(x)
+    doubled = F.abs(total) * 2 + count
+    quotient = (doubled - doubled % (count * 2)).cast("double") / (count * 2)
+    return F.when(count > 0, F.signum(total.cast("double")) * quotient)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with an optional fraction and a 'Z' or +HH:MM / -HH:MM suffix.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|([+-])(\d{2}):(\d{2}))$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
 def parse_instant_utc(text: Column) -> Column:
@@ -28,8 +29,8 @@ def parse_instant_utc(text: Column) -> Column:
     offset_minutes = F.when(zulu, F.lit(0)).otherwise(
         sign
         * (
-            F.substring(text, -5, 2).cast("int") * 60
-            + F.substring(text, -2, 2).cast("int")
+            F.substring(text, -5, 2).try_cast("int") * 60
+            + F.substring(text, -2, 2).try_cast("int")
         )
     )
     return F.when(matched, F.timestamp_add("MINUTE", -offset_minutes, local))
@@ -44,7 +45,7 @@ def parse_day(value: str | None, name: str) -> _dt.date | None:
     if isinstance(value, _dt.date):
         return value
     try:
-        if len(value) != 10:
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
             raise ValueError(value)
         return _dt.date.fromisoformat(value)
     except ValueError as err:

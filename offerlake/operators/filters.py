@@ -7,7 +7,6 @@ pushed filter.  Facet lists match exactly; an empty list means no filter.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +31,7 @@ def date_range_condition(date_from=None, date_to=None) -> Column | None:
     if lo is not None:
         cond = F.col("date_add") >= ntz_literal(lo)
     if hi is not None:
-        upper = F.col("date_add") < ntz_literal(hi + _dt.timedelta(days=1))
+        upper = F.col("date_add") < ntz_literal(hi) + F.expr("INTERVAL 1 DAY")
         cond = upper if cond is None else cond & upper
     return cond
 

@@ -2,7 +2,8 @@
 
 ``salary_outliers`` flags b2b midpoints far from their peer group (experience,
 category, currency) by a robust z-score: 0.6745 * (x - median) / MAD, where MAD
-is the median absolute deviation.  Both medians come from ``percentile_approx``
+is the median absolute deviation.  Where more than half of a group earns the same, the
+MAD is 0 and the mean absolute deviation takes its place.  Both medians come from ``percentile_approx``
 (lower median: the smallest value with at least half of the group at or below
 it), a mergeable partial aggregate, and the per-group statistics (one row per
 group) are joined back; no group is ever gathered into one task.
@@ -41,12 +42,14 @@ def salary_outliers(offers: DataFrame, threshold: float = 3.5, accuracy: int = 2
     ).select("id", "b2b_salary", *PEER_GROUP, "group_median", "group_size")
     dev = F.abs(F.col("b2b_salary") - F.col("group_median"))
     mads = with_median.groupBy(*PEER_GROUP).agg(
-        F.percentile_approx(dev, 0.5, accuracy).alias("group_mad")
-    ).select(*[F.col(c).alias(f"g_{c}") for c in PEER_GROUP], "group_mad")
+        F.percentile_approx(dev, 0.5, accuracy).alias("group_mad"), F.avg(dev).alias("mean_deviation")
+    ).select(*[F.col(c).alias(f"g_{c}") for c in PEER_GROUP], "group_mad", "mean_deviation")
     scored = with_median.join(
         mads, [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in PEER_GROUP]
-    ).where(F.col("group_mad") > 0)
-    z = F.lit(0.6745) * (F.col("b2b_salary") - F.col("group_median")) / F.col("group_mad")
+    ).where(F.col("mean_deviation") > 0)
+    # Both scales estimate a standard deviation, from the median and from the mean deviation.
+    scale = F.when(F.col("group_mad") > 0, F.col("group_mad") / 0.6745).otherwise(F.col("mean_deviation") * 1.253314)
+    z = (F.col("b2b_salary") - F.col("group_median")) / scale
     return scored.select(
         "id", *PEER_GROUP, "b2b_salary", "group_median", "group_mad", "group_size",
         z.alias("robust_z"),

@@ -1,8 +1,7 @@
 """The offer dashboard: filter once, then serve facet lists and reports from that snapshot.
 
-Facet lists read the whole stored table (they populate the filter menu); the
-six reports read one written snapshot of the filtered rows, so they all see
-the same offers even if a load lands meanwhile.  ``feed`` stacks everything
+The facet lists and the six reports read one written snapshot of the filtered
+rows, so they all see the same offers even if a load lands meanwhile.  ``feed`` stacks everything
 into one long table ``(report, key1, key2, metric, value)`` for a UI.
 """
 
@@ -20,11 +19,10 @@ from offerlake.sources.tables import read_table
 class OfferDashboard:
     def __init__(self, spark: SparkSession, offers: DataFrame, snapshot_dir: str, **filter_args):
         self.spark = spark
-        self.offers = offers
         self.snapshot = take_snapshot(spark, offers, snapshot_dir, **filter_args)
 
     def facet_lists(self) -> dict[str, DataFrame]:
-        return {f: reports.distinct_values(self.offers, f) for f in reports.FACETS}
+        return {f: reports.distinct_values(self.snapshot, f) for f in reports.FACETS}
 
     def reports(self) -> dict[str, DataFrame]:
         s = self.snapshot

@@ -7,7 +7,6 @@ setting is absent (a laptop or a test) is a private folder created and registere
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,17 +43,25 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="offerlake-")
     spark.sparkContext.setCheckpointDir(private)
     spark.conf.set("spark.checkpoint.dir", private)
     return private
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that system takes it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), folder
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     path = f"{shared_dir(spark)}/offerlake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    system, folder = hadoop_path(spark, path)
+    system.mkdirs(folder)
     return path
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DUMP_SUFFIX = ".json"
+# Every body up to this size fits into one VARIANT.
+WHOLE_BYTES = 16 << 20
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +37,13 @@ def json_dump_files(files: DataFrame) -> DataFrame:
 
 
 def record_array(body: Column) -> Column:
-    """The body as ``array<variant>``; NULL when it is not a readable JSON array."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    """The body as ``array<variant>``; NULL when it is not a readable JSON array.
+
+    A body too long for one VARIANT is cut into its elements first, and each is parsed alone.
+    """
+    whole = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    pieces = F.transform(F.from_json(body, "array<string>"), lambda record: F.try_parse_json(F.coalesce(record, F.lit("null"))))
+    return F.when(F.octet_length(body) <= WHOLE_BYTES, whole).otherwise(pieces)
 
 
 def with_records(files: DataFrame) -> DataFrame:
@@ -47,6 +54,8 @@ def with_records(files: DataFrame) -> DataFrame:
     """
     from offerlake.session import spread
 
+    # A repeated key keeps its last value instead of making the whole file unreadable.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spread(files, "path").withColumn("records", record_array(F.col("body"))).withColumn(
         "readable", F.col("records").isNotNull()
     )

@@ -14,7 +14,6 @@ Keys with a NULL location never merge, so each such record is its own key.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,7 +24,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from offerlake.functions.timestamps import year_month
 from offerlake.operators import records as R
 from offerlake.schema import NATURAL_KEY
-from offerlake.sources import batches
 from offerlake.sources.versioned import VersionedTable
 
 STATE_SCHEMA = "date_add timestamp_ntz, modified_at timestamp_ntz, path string, pos int, year_month string"
@@ -109,20 +107,14 @@ class MonthCountSink:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self.out = out_dir
         self.counts = VersionedTable(spark, f"{out_dir}/offers_by_month")
 
     def __call__(self, moves: DataFrame, batch_id: int) -> None:
-        done = f"{self.out}/applied"
-        if batches.batch_done(self.spark, done, batch_id):
+        current = self._counts()
+        # The counts carry the batch they include, so a batch that is replayed is seen in one look.
+        last = current.agg(F.max("batch")).first()[0]
+        if last is not None and last >= batch_id:
             return
-        from pyspark.sql.types import StructType
-
-        current = (
-            self.counts.read()
-            if self.counts.exists()
-            else self.spark.createDataFrame([], StructType.fromDDL(COUNT_SCHEMA))
-        )
         summed = moves.groupBy("year_month").agg(F.sum("delta").alias("delta"))
         merged = (
             current.select("year_month", F.col("total_offers").alias("delta"))
@@ -131,16 +123,12 @@ class MonthCountSink:
             .agg(F.sum("delta").cast("bigint").alias("total_offers"))
             .where(F.col("total_offers") > 0)
         )
-        self.counts.write(merged)
-        batches.write_batch(
-            self.spark.createDataFrame([(batch_id, dt.datetime.now())], "batch bigint, applied_at timestamp_ntz"),
-            done,
-            batch_id,
-        )
+        self.counts.write(merged.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    def result(self) -> DataFrame:
+    def _counts(self) -> DataFrame:
         if self.counts.exists():
             return self.counts.read()
-        from pyspark.sql.types import StructType
+        return self.spark.createDataFrame([], f"{COUNT_SCHEMA}, batch bigint")
 
-        return self.spark.createDataFrame([], StructType.fromDDL(COUNT_SCHEMA))
+    def result(self) -> DataFrame:
+        return self._counts().drop("batch")

@@ -34,8 +34,8 @@ def test_salary_outliers(spark, request, where):
         xs = [x for _, x in members]
         med = lower_median(xs)
         mad = lower_median([abs(x - med) for x in xs])
-        if mad > 0:
-            want |= {i for i, x in members if abs(0.6745 * (x - med) / mad) > 3.5}
+        spread = mad / 0.6745 if mad > 0 else 1.253314 * sum(abs(x - med) for x in xs) / len(xs)
+        want |= {i for i, x in members if spread > 0 and abs(x - med) / spread > 3.5}
     got = {r.id for r in R.salary_outliers(spark, tables).collect()}
     assert got == want
 

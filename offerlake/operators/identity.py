@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def hub_edges(offers: DataFrame) -> DataFrame:
     """``(src, dst)``: each row to the smallest id of each hub it belongs to."""
@@ -57,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _checkpoint(both)
     labels = _checkpoint(nodes.select(F.col("id").alias("node"), F.col("id").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -76,7 +74,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
 
 
 def identity_groups(offers: DataFrame) -> DataFrame:

@@ -63,3 +63,20 @@ def few_or_hashed(keys: DataFrame) -> DataFrame:
     Counts the table, so pass one that is ``settled``.
     """
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("shuffle_hash")
+
+
+# A key can only hold more than this part of all rows if there are fewer such keys than this.
+HOT_KEYS = 100_000
+
+
+def joined_by_count(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Join rows with a table of their keys, whatever share of the rows one key holds.
+
+    ``keys`` has one row per key and ``times``, the number of rows with it.  Keys above one
+    in ``HOT_KEYS`` of these rows are fewer than ``HOT_KEYS``; they are broadcast, and only
+    the rows of the other keys are shuffled.  ``times`` is not returned.
+    """
+    keys = settled(keys)
+    often = F.col("times") > (keys.agg(F.sum("times")).first()[0] or 0) / HOT_KEYS
+    hot, others = F.broadcast(keys.filter(often).drop("times")), keys.filter(~often).drop("times")
+    return rows.join(hot, on).unionByName(rows.join(F.broadcast(hot.select(*on)), on, "left_anti").join(others, on))

@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.graph import settled
+from offerlake.llm.graph import joined_by_count, settled
 from offerlake.llm.shingles import Powers, mix, slices, text_bytes
 
 ANCHOR_BYTES = 32
 # The lower bits of a packed minimum hold its place in the slice.
 PLACE_BITS = 32
 # An anchor with more different stretches than this is compared by grouping single windows.
+# Anchors with fewer stretches are compared together, about TASK_STRETCHES at a time.
 GROUP_STRETCHES, TASK_STRETCHES = 5_000, 2_000
 
 _CODES = np.random.default_rng(20211004).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2)
@@ -206,46 +207,53 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept_text`` (binary: the remaining bytes; a cut may fall
     inside a character).  A null text counts as empty; texts shorter than ``length`` stay
-    whole.  ``length`` is at least 64.
+    whole, and so does a text without ``doc_id``, which takes no part in the comparison.
+    ``length`` is at least 64.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = settled(docs.mapInArrow(_anchored(length), "doc_id long, anchor long, digest long, begin long, more int, ahead int"))
+    # The joins with whole texts share one shuffle of them; a key that cannot be null keeps both sides of it alike.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("key", F.coalesce("doc_id", F.lit(-(2**63))))
+    runs = settled(
+        docs.filter("doc_id is not null").select("doc_id", "text")
+        .mapInArrow(_anchored(length), "doc_id long, anchor long, digest long, begin long, more int, ahead int")
+    )
     # Most anchors occur once; they are left out before anything else is gathered.
     again = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .filter("times > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+        .select("anchor", "times", (F.col("low") != F.col("high")).alias("differ"))
     )
-    shared = settled(runs.join(again, "anchor"))
+    shared = settled(joined_by_count(runs, again, ["anchor"]))
     differ = shared.filter("differ")
     classes = settled(
         differ.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "begin", "more", "ahead")).alias("one"))
     )
-    equal = differ.join(classes.filter("times > 1").select("anchor", "digest"), ["anchor", "digest"]).select(shared.columns)
+    equal = joined_by_count(differ, classes.filter("times > 1").select("anchor", "digest", "times"), ["anchor", "digest"])
     whole = shared.filter("not differ").unionByName(equal).select("doc_id", "begin", (F.col("begin") + F.col("more") + length).alias("end"))
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("stretches"), F.min("times").alias("least")).filter("least = 1")
-    asked = mixed.count()
-    groups = max(1, asked // (TASK_STRETCHES // 4))
-    group = F.when(F.col("stretches") <= GROUP_STRETCHES, F.pmod(F.xxhash64("anchor"), F.lit(groups))).otherwise(-1)
-    chosen = (
-        classes.join(mixed, "anchor")
-        .select("one.*", "anchor", group.alias("group"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "begin", "more", "ahead", "group")).alias("runs"))
-    )
-    stretches = docs.join(chosen.hint("shuffle_hash"), "doc_id").mapInArrow(
-        _stretches(length), "doc_id long, anchor long, begin long, ahead int, group long, stretch binary"
+    mixed = settled(
+        classes.groupBy("anchor").agg(F.count("*").alias("stretches"), F.min("times").alias("least")).filter("least = 1").drop("least")
     )
-    stretches = settled(stretches)
+    groups = 1 + (mixed.filter(F.col("stretches") <= TASK_STRETCHES).agg(F.sum("stretches")).first()[0] or 0) // TASK_STRETCHES
+    group = F.when(F.col("stretches") <= TASK_STRETCHES, F.pmod(F.xxhash64("anchor"), F.lit(groups))).otherwise(F.col("anchor"))
+    asked = joined_by_count(classes.select("anchor", "one.*"), mixed.select("*", F.col("stretches").alias("times")), ["anchor"])
+
+    def stretches(wanted: DataFrame) -> DataFrame:
+        chosen = (
+            wanted.groupBy(F.col("doc_id").alias("key"))
+            .agg(F.collect_list(F.struct("anchor", "begin", "more", "ahead", group.alias("group"))).alias("runs"))
+        )
+        return docs.join(chosen.hint("shuffle_hash"), "key").select("doc_id", "text", "runs").mapInArrow(
+            _stretches(length), "doc_id long, anchor long, begin long, ahead int, group long, stretch binary"
+        )
+
     span = "doc_id long, begin long, end long"
-    grouped = stretches.filter("group >= 0").groupBy("group").applyInArrow(_comparer(length), span)
-    windows = stretches.filter("group < 0").mapInArrow(_windows(length), "doc_id long, window long, begin long")
-    single = (
-        windows.join(windows.groupBy("window").count().filter("count > 1"), "window")
-        .select("doc_id", "begin", (F.col("begin") + length).alias("end"))
-    )
-    spans = whole.unionByName(grouped).unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+    grouped = stretches(asked.filter(F.col("stretches") <= GROUP_STRETCHES)).groupBy("group").applyInArrow(_comparer(length), span)
+    spans = whole.unionByName(grouped)
+    if not mixed.filter(F.col("stretches") > GROUP_STRETCHES).isEmpty():
+        windows = settled(stretches(asked.filter(F.col("stretches") > GROUP_STRETCHES)).mapInArrow(_windows(length), "doc_id long, window long, begin long"))
+        repeated = windows.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1")
+        spans = spans.unionByName(joined_by_count(windows, repeated, ["window"]).select("doc_id", "begin", (F.col("begin") + length).alias("end")))
+    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return docs.join(spans.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"
     )

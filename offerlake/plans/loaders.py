@@ -6,16 +6,20 @@ A dump load runs as three written stages under one output folder:
    (one pass over the bodies, one file per row, no shuffle).
 2. ``quarantine``, ``unreadable_files`` and ``load_summary``: narrow projections
    of the staged files.
-3. ``offers``: the merge of the accepted records into the stored table, written
-   as a new version of a :class:`VersionedTable`.
+3. The merge of the accepted records into the offer table, written as a new
+   version of a :class:`VersionedTable` at a place of the caller's choice (``offers``
+   under the output folder when none is given).
 
 Each stage reads the previous one from storage, which cuts the lineage: a lost
-executor recomputes at most one stage.  Re-running a stopped load writes the
-same rows again; readers only ever see complete versions.
+executor recomputes at most one stage.  A stopped load is resumed by running it
+again with the same output folder: finished stages are kept, and a table that
+already holds the load is left as it is.  Readers only ever see complete versions.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from offerlake.operators import filters, merge, reports
 from offerlake.operators import records as R
 from offerlake.schema import OFFER, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
 from offerlake.session import new_run_dir
+from offerlake.sources.batches import write_once
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
 
@@ -39,6 +44,27 @@ def accepted_batch(staged: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def merge_load(
+    spark: SparkSession,
+    batch: DataFrame,
+    stored: DataFrame | None,
+    out_dir: str,
+    table_dir: str | None = None,
+) -> VersionedTable:
+    """Merge a load's batch into the offer table at ``table_dir``, once however often it runs.
+
+    ``out_dir`` identifies the load.  A table without any version starts from ``stored``,
+    or from nothing when that is None.
+    """
+    table = VersionedTable(spark, table_dir or f"{out_dir}/offers", OFFER)
+    mark = hashlib.sha256(out_dir.rstrip("/").encode()).hexdigest()[:16]
+    if not table.holds(mark):
+        base = table.read() if table.exists() else stored
+        merged = merge.build_table(batch) if base is None else merge.upsert_batch(base, batch)
+        table.write(merged, mark=mark)
+    return table
+
+
 def load_dumps(
     spark: SparkSession,
     files: DataFrame,
@@ -47,37 +73,31 @@ def load_dumps(
     strict: bool = False,
     prefix: str = R.HIRELOOP_PREFIX,
     site: str = R.HIRELOOP_SITE,
+    table_dir: str | None = None,
 ) -> VersionedTable:
-    """Load dump files into ``stored`` and write everything under ``out_dir``.
+    """Load dump files into the offer table; everything else is written under ``out_dir``.
 
-    Returns the versioned offer table; its latest version is the new table.
-    ``stored=None`` builds the table from the dumps alone (a backfill).
+    Returns the versioned offer table; its latest version is the new table.  See
+    :func:`merge_load` for ``stored`` and ``table_dir``.
     """
-    staged_path = f"{out_dir}/staged_files"
-    R.stage_files(files, prefix, site).write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
+    staged = write_once(R.stage_files(files, prefix, site), f"{out_dir}/staged_files")
     items = R.staged_items(staged)
-    items.where(F.col("reason").isNotNull()).select("path", "pos", "reason").write.parquet(
-        f"{out_dir}/quarantine"
+    write_once(
+        items.where(F.col("reason").isNotNull()).select("path", "pos", "reason"),
+        f"{out_dir}/quarantine",
     )
-    staged.where(~F.col("readable")).select("path", "modified_at").write.parquet(
-        f"{out_dir}/unreadable_files"
+    write_once(
+        staged.where(~F.col("readable")).select("path", "modified_at"),
+        f"{out_dir}/unreadable_files",
     )
-    summary(staged).write.parquet(f"{out_dir}/load_summary")
+    write_once(summary(staged), f"{out_dir}/load_summary")
     if strict:
-        staged.where(F.col("file_reason").isNotNull()).select(
-            "path", F.col("file_reason").alias("reason")
-        ).write.parquet(f"{out_dir}/discarded_files")
-
-    batch = accepted_batch(staged, strict)
-    if stored is None:
-        merged = merge.build_table(batch)
-    else:
-        merged = merge.upsert_batch(stored, batch)
-    table = VersionedTable(spark, f"{out_dir}/offers", OFFER)
-    table.write(merged)
-    return table
+        discarded = staged.where(F.col("file_reason").isNotNull())
+        write_once(
+            discarded.select("path", F.col("file_reason").alias("reason")),
+            f"{out_dir}/discarded_files",
+        )
+    return merge_load(spark, accepted_batch(staged, strict), stored, out_dir, table_dir)
 
 
 def summary(staged: DataFrame) -> DataFrame:

@@ -17,14 +17,19 @@ shared by a third of all pages (``no_title``) is reduced map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators import links, merge
+from offerlake.functions.urls import KNOWN_SITES
+from offerlake.operators import links
 from offerlake.operators import pages as P
 from offerlake.operators.records import missing_required
-from offerlake.schema import OFFER, PAYLOAD_COLUMNS
+from offerlake.plans.loaders import merge_load
+from offerlake.schema import PAYLOAD_COLUMNS
 from offerlake.session import new_run_dir
+from offerlake.sources.batches import write_once
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
 
@@ -45,31 +50,40 @@ def with_reject_reason(offers: DataFrame) -> DataFrame:
 def load_extracted(
     spark: SparkSession,
     checked: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     out_dir: str,
     arrival,
+    table_dir: str | None = None,
 ) -> VersionedTable:
-    """Quarantine rejected pages and merge accepted ones into ``stored`` as a new version."""
-    staged_path = f"{out_dir}/extracted"
-    checked.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    staged.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(
-        f"{out_dir}/quarantine"
+    """Quarantine rejected pages and merge accepted ones into the offer table as a new version."""
+    staged = write_once(checked, f"{out_dir}/extracted")
+    write_once(
+        staged.where(F.col("reason").isNotNull()).select("path", "reason"), f"{out_dir}/quarantine"
     )
     batch = staged.where(F.col("reason").isNull()).select(*PAYLOAD_COLUMNS, arrival.alias("arrival"))
-    table = VersionedTable(spark, f"{out_dir}/offers", OFFER)
-    table.write(merge.upsert_batch(stored, batch))
-    return table
+    return merge_load(spark, batch, stored, out_dir, table_dir)
+
+
+def load_pages(
+    spark: SparkSession,
+    pages: DataFrame,
+    layouts: DataFrame,
+    stored: DataFrame | None,
+    out_dir: str,
+    table_dir: str | None = None,
+) -> VersionedTable:
+    """Extract, validate and merge every saved page, in path order."""
+    pages = pages.select("path", "url", "html")
+    checked = with_reject_reason(P.offers_from_raw(P.read_pages(pages, layouts)))
+    return load_extracted(spark, checked, stored, out_dir, F.struct("path"), table_dir)
 
 
 def load_saved_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract, validate and merge every saved page; returns the new offer table."""
-    out = new_run_dir(spark, "load_saved_pages")
-    pages = read_table(spark, tables_dir, "saved_pages").select("path", "url", "html")
-    layouts = read_table(spark, tables_dir, "page_layouts")
-    checked = with_reject_reason(P.offers_from_raw(P.read_pages(pages, layouts)))
-    stored = read_table(spark, tables_dir, "offer_store")
-    return load_extracted(spark, checked, stored, out, F.struct("path")).read()
+    pages, layouts, stored = (
+        read_table(spark, tables_dir, t) for t in ("saved_pages", "page_layouts", "offer_store")
+    )
+    return load_pages(spark, pages, layouts, stored, new_run_dir(spark, "load_saved_pages")).read()
 
 
 # ---------------------------------------------------------------- archive
@@ -113,18 +127,18 @@ def archive_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None
 # ---------------------------------------------------------------- linked pages
 
 
-def routed_links(lines: DataFrame) -> DataFrame:
+def routed_links(lines: DataFrame, sites: Sequence[str] = KNOWN_SITES) -> DataFrame:
     """First occurrence of each routed URL: ``(url, site, file, line_no)``."""
-    routed = links.route_urls(links.harvest_urls(lines)).where(F.col("site").isNotNull())
+    routed = links.route_urls(links.harvest_urls(lines), sites).where(F.col("site").isNotNull())
     first = routed.groupBy("url").agg(
         F.min_by(F.struct("file", "line_no", "site"), F.struct("file", "line_no")).alias("f")
     )
     return first.select("url", "f.site", "f.file", "f.line_no")
 
 
-def linked_pages(lines: DataFrame, pages: DataFrame):
+def linked_pages(lines: DataFrame, pages: DataFrame, sites: Sequence[str] = KNOWN_SITES):
     """Routed URLs joined to their fetched page by exact URL; also the URLs with none."""
-    routed = routed_links(lines)
+    routed = routed_links(lines, sites)
     fetched = (
         pages.where(F.col("url").isNotNull())
         .groupBy("url")
@@ -136,34 +150,49 @@ def linked_pages(lines: DataFrame, pages: DataFrame):
     return matched, missing
 
 
-def load_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge offers from the fetched pages of routed link-list URLs; returns the new table."""
-    out = new_run_dir(spark, "load_linked_pages")
-    lines = read_table(spark, tables_dir, "link_lines")
-    pages = read_table(spark, tables_dir, "saved_pages").select("path", "url", "html")
-    layouts = read_table(spark, tables_dir, "page_layouts")
-    matched, missing = linked_pages(lines, pages)
-    missing.select("file", "line_no", "url", "site").write.parquet(f"{out}/missing_pages")
+def load_links(
+    spark: SparkSession,
+    lines: DataFrame,
+    pages: DataFrame,
+    layouts: DataFrame,
+    stored: DataFrame | None,
+    out_dir: str,
+    sites: Sequence[str] = KNOWN_SITES,
+    table_dir: str | None = None,
+) -> VersionedTable:
+    """Merge offers from the fetched pages of links to ``sites``, in link order.
 
-    matched_path = f"{out}/matched"
-    matched.write.parquet(matched_path)
-    matched = spark.read.parquet(matched_path)
+    Routed URLs without a fetched page are listed in ``missing_pages``.
+    """
+    matched, missing = linked_pages(lines, pages.select("path", "url", "html"), sites)
+    write_once(missing.select("file", "line_no", "url", "site"), f"{out_dir}/missing_pages")
+    matched = write_once(matched, f"{out_dir}/matched")
 
     # One DOM pass, written once, feeds both the archive and the offers.
-    raw_path = f"{out}/raw_pages"
-    P.read_pages(
-        matched.select("path", "url", "html", "site", "file", "line_no"),
-        layouts,
-        site=F.col("site"),
-        carry=("file", "line_no"),
-    ).write.parquet(raw_path)
-    raw = spark.read.parquet(raw_path)
+    raw = write_once(
+        P.read_pages(
+            matched.select("path", "url", "html", "site", "file", "line_no"),
+            layouts,
+            site=F.col("site"),
+            carry=("file", "line_no"),
+        ),
+        f"{out_dir}/raw_pages",
+    )
     first = P.page_slugs(raw).groupBy("slug").agg(F.min("path").alias("path"))
     candidates = matched.join(first, "path").select("slug", "path", "url", "html")
-    append_to_archive(spark, candidates, f"{out}/archive")
+    append_to_archive(spark, candidates, f"{out_dir}/archive")
     offers = P.offers_from_raw(
         raw, link=F.col("url"), source=F.lit("url"), carry=("file", "line_no")
     )
-    checked = with_reject_reason(offers)
-    stored = read_table(spark, tables_dir, "offer_store")
-    return load_extracted(spark, checked, stored, out, F.struct("file", "line_no")).read()
+    arrival = F.struct("file", "line_no")
+    return load_extracted(spark, with_reject_reason(offers), stored, out_dir, arrival, table_dir)
+
+
+def load_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge offers from the fetched pages of routed link-list URLs; returns the new table."""
+    lines, pages, layouts, stored = (
+        read_table(spark, tables_dir, t)
+        for t in ("link_lines", "saved_pages", "page_layouts", "offer_store")
+    )
+    out = new_run_dir(spark, "load_linked_pages")
+    return load_links(spark, lines, pages, layouts, stored, out).read()

@@ -51,6 +51,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     return True
 
 
+def write_once(df: DataFrame, root: str) -> DataFrame:
+    """Write one stage of a job unless an earlier attempt completed it; returns the stored rows."""
+    write_batch(df, root, 0)
+    return df.sparkSession.read.parquet(complete_batches(df.sparkSession, root)[0][1])
+
+
 def complete_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)

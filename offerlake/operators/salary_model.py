@@ -1,16 +1,17 @@
 """Estimate b2b salary midpoints for offers that publish none.
 
 Training rows are offers with a counted ``b2b`` entry in the target currency
-(default PLN); the label is its midpoint.  Features: one-hot experience,
-category, location and operating mode, plus a bag of the offer's tech-stack
-names.  The model is Spark ML's linear regression with light elastic-net
+(default PLN); the label is its midpoint.  Features: experience, category,
+location, operating mode and the offer's tech-stack names, each hashed to a place
+of one vector, so that no list of values is gathered and no rare value is left
+out.  The model is Spark ML's linear regression with light elastic-net
 regularisation, fitted in a distributed way over the whole training set.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from offerlake.functions.salary import COUNTED_TYPES, counted, midpoint
 
 CATEGORICAL = ["experience", "category", "location", "operating_mode"]
+FEATURES = 1 << 18
 
 
 def features_frame(offers: DataFrame) -> DataFrame:
-    # NULL and '' become one explicit level (ML attribute names cannot be empty).
+    # NULL and '' become one explicit level.
     cols = [F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("(none)")).alias(c) for c in CATEGORICAL]
-    return offers.select(
-        "id", *cols, F.coalesce(F.map_keys("tech_stack"), F.array().cast("array<string>")).alias("skills"),
-        "salary",
+    skills = F.coalesce(F.map_keys("tech_stack"), F.array().cast("array<string>"))
+    named = [F.concat(F.lit(f"{c}="), c) for c in CATEGORICAL]
+    return offers.select("id", *cols, skills.alias("skills"), "salary").withColumn(
+        "facts", F.concat(F.array(*named), F.transform("skills", lambda s: F.concat(F.lit("skill="), s)))
     )
 
 
@@ -61,21 +64,10 @@ def held_out_rmse(offers: DataFrame, currency: str = "PLN", seed: int = 7):
 
 
 def pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL],
-        outputCols=[f"{c}_oh" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    skills = CountVectorizer(inputCol="skills", outputCol="skills_vec", minDF=2.0, binary=True)
-    assemble = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["skills_vec"], outputCol="features"
-    )
+    hashed = HashingTF(inputCol="facts", outputCol="features", numFeatures=FEATURES, binary=True)
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1,
                              elasticNetParam=0.1, maxIter=50)
-    return Pipeline(stages=indexers + [encoder, skills, assemble, model])
+    return Pipeline(stages=[hashed, model])
 
 
 def fit(train: DataFrame) -> PipelineModel:

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from offerlake.schema import NATURAL_KEY, OFFER, OFFER_COLUMNS, PAYLOAD_COLUMNS
 
-ID_BUCKETS = 4096
+# Many more buckets than a cluster has tasks, so that numbering spreads evenly over all of them.
+ID_BUCKETS = 1 << 20
 
 
 def _date_rank(date_add: Column) -> Column:

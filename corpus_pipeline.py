@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and the folder of
 the other tables.  All but the last return documents with their columns unchanged; the last
-adds each document's place in the mix.
+adds each document's place in the mix.  A document without an id is never compared with others,
+so only its quality can remove it; a repeated row goes with the near-duplicates.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm.benchmark_leaks import find_benchmark_leaks
+from offerlake.llm.graph import few_or_hashed, settled
 from offerlake.llm.mixing import mix_sources
 from offerlake.llm.near_texts import near_duplicate_groups
-from offerlake.llm.quality import score_quality, train_quality_model
+from offerlake.llm.quality import keep_good_texts, train_quality_model
 from offerlake.llm.repeated_lines import drop_shared_lines
 from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_table
@@ -22,7 +24,7 @@ from offerlake.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = train_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(score_quality(docs, model).filter("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return keep_good_texts(docs, model)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,8 +34,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicate_groups(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of each document."""
+    groups = settled(near_duplicate_groups(docs))
+    repeated = settled(groups.filter("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
+    single = docs.join(groups.filter("not kept").select("doc_id").union(repeated), "doc_id", "left_anti")
+    several = docs.join(few_or_hashed(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionByName(several.select(docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
     Words are split at ASCII white space, with A-Z lower-cased.  Returns one row per
     document and item: ``doc_id``, ``item_id``, ``first_word`` (from 0) and ``n_words`` of
     the best window, the first on ties, and its ``similarity``.  Items and texts of fewer
-    than five words, or null, match nothing.
+    than five words, or null, match nothing, and neither do rows without an id.  A repeated
+    document is listed once.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     item_shingles = settled(

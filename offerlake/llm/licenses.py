@@ -75,7 +75,8 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     ignored.  Returns ``path``, ``license`` (an SPDX identifier, or null), ``found_in``
     (``own text``, ``directory`` or ``nowhere``), ``directory`` (the one inherited from) and
     ``cosine`` (of the file's own notice).  Of several notices in a file the nearest counts,
-    then the first line.  A null or empty text has no notice; a null path inherits nothing.
+    then the first line.  A null or empty text has no notice; a file without a path is returned
+    without a licence.
     """
     cut = F.regexp_extract("path", "^(.*)/", 1)
     files = files.select("path", "text", cut.alias("folder"), F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE).alias("is_license"))

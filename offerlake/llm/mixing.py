@@ -53,8 +53,8 @@ def period_order(shares: dict[str | None, int]) -> list[dict]:
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, flatten: float = 0.5, block_bytes: int = 262_144, period: int = 1000) -> DataFrame:
     """Give every document its place in a mix of the sources.
 
-    ``docs`` has ``doc_id`` (unique), ``text`` and ``source``; a null source is a source of
-    its own.  ``weights`` maps every source to its positive target share of the text; when
+    ``docs`` has ``doc_id``, ``text`` and ``source``; a null source is a source of its own,
+    and rows of a source that share an id, or have none, are placed together.  ``weights`` maps every source to its positive target share of the text; when
     it is left out, a source's share is its size in bytes to the power ``flatten``, so that
     small sources count for more than their size.  The list of sources is read by the
     calling process; it is as short as a list of weights.
@@ -67,7 +67,6 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     repeated.  A source without a weight is an error.
     """
     docs = docs.drop("block", "release", "deadline", "slot")
-    order = F.xxhash64("doc_id")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     sizes = docs.groupBy("source").agg(F.sum(size).alias("bytes"), F.count("*").alias("documents")).collect()
     if not sizes:
@@ -86,8 +85,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     # Where each text begins within its source: the buckets before its own, then the texts before it there.
     buckets = 1 + sum(row.documents for row in sizes) // BUCKET_DOCUMENTS
-    placed = docs.select("doc_id", "source", size.alias("size"), order.alias("order")).withColumn(
-        "bucket", F.floor((F.col("order") / 2.0**64 + 0.5) * buckets)
+    placed = (
+        docs.groupBy("doc_id", "source")
+        .agg(F.sum(size).alias("size"))
+        .withColumn("order", F.xxhash64("doc_id"))
+        .withColumn("bucket", F.floor((F.col("order") / 2.0**64 + 0.5) * buckets))
     )
     before = (
         placed.groupBy("source", "bucket")
@@ -104,6 +106,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         .alias("four")
     )
     slots = blocks.join(F.broadcast(three), F.col("four.source").eqNullSafe(F.col("three.source")) & (F.col("four.turn") == F.col("three.turn"))).select(
-        F.col("four.doc_id").alias("placed_id"), "block", *[(F.col("start") + F.col(c)).alias(c) for c in ("release", "deadline", "slot")]
+        "four.doc_id", "four.source", "block", *[(F.col("start") + F.col(c)).alias(c) for c in ("release", "deadline", "slot")]
     )
-    return docs.join(slots, F.col("doc_id") == F.col("placed_id")).drop("placed_id")
+    all_docs, slots = docs.alias("docs"), slots.alias("slots")
+    same = [F.col(f"docs.{c}").eqNullSafe(F.col(f"slots.{c}")) for c in ("doc_id", "source")]
+    return all_docs.join(slots, same).select("docs.*", *[f"slots.{c}" for c in ("block", "release", "deadline", "slot")])

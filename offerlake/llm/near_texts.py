@@ -112,14 +112,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     shingle sets (see ``shingles``).  Returns one row per document: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable through links,
     itself included) and ``kept`` (whether that is its own id).  A null, empty or blank
-    text has no shingles and links with nothing; equal sets always link; an empty table
-    gives an empty result.  Bands are laid out for ``percent`` of 80 or more.
+    text has no shingles and links with nothing; neither does a text without ``doc_id``, which
+    is kept.  Equal sets always link, and a repeated row gets the same answer again; an empty
+    table gives an empty result.  Bands are laid out for ``percent`` of 80 or more.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = settled(docs.mapInArrow(_signed, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     classes = settled(
-        signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
+        signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
     )
     keyed = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("band"))
     # Bands shared by the same texts need one comparison only.
@@ -148,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     groups = components(links)
     found = classes.join(groups, classes.first_id == groups.node, "left").select(*same, F.coalesce("component", "first_id").alias("found"))
-    component = F.coalesce("found", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
     return signed.join(found, same, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )

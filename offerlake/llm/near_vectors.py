@@ -134,13 +134,13 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, recal
     ``n_links`` (how many other vectors it links with directly), ``component_id`` (the
     smallest ``vec_id`` reachable through links, itself included) and ``kept`` (whether
     that is its own id).  Cosines are taken in double precision, and no pair below the
-    limit is linked.  A vector links with nothing when it or its label is null, when it is
+    limit is linked.  A vector links with nothing when it, its id or its label is null, when it is
     empty or all zero, or when it holds a null or non-finite value; neither do vectors of
     different lengths.  Equal vectors are compared once and counted as often as they occur.
     An empty table gives an empty result.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    sound = vectors.filter("label is not null and size(embedding) > 0").filter(
+    sound = vectors.filter("vec_id is not null and label is not null and size(embedding) > 0").filter(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     )
     classes = settled(
@@ -171,7 +171,11 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98, recal
         .join(components(links), F.col("first_id") == F.col("node"), "left")
         .select("label", "embedding", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first_id").alias("found"))
     )
-    component = F.coalesce("found", "vec_id")
+    named = F.col("vec_id").isNotNull()
+    component = F.when(named, F.coalesce("found", "vec_id"))
     return vectors.join(found, ["label", "embedding"], "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id",
+        F.coalesce(F.when(named, F.col("links")), F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

@@ -163,6 +163,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_documents: int
     return model.fit([bags[i] for i in order], rows.column("label").to_numpy().astype(np.float32)[order])
 
 
+def keep_good_texts(docs: DataFrame, model: AttentionModel, least: float = 0.3) -> DataFrame:
+    """Keep the rows whose whole text scores at least ``least``, with all their columns.
+
+    Rows are judged one by one, so ids may be null or repeated; nothing is shuffled.
+    """
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                chance = model.forward(*passage_features(part.column("text")))["chance"]
+                yield part.filter(pa.array(chance.astype(np.float64) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def score_quality(docs: DataFrame, model: AttentionModel, least: float = 0.3) -> DataFrame:
     """Score every whole text.
 

@@ -80,12 +80,13 @@ def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_documents:
     at least ``least_length`` characters count, and stay only in the largest ``doc_id`` that
     holds them, there with all their repeats.  Returns all columns of ``docs`` with the new
     ``text``, and the columns ``n_lines`` (before dropping) and ``n_dropped``.  A null or
-    empty text is one empty line and stays as it is.  Columns of ``docs`` with the two added
+    empty text is one empty line and stays as it is; so does a text without ``doc_id``, which does
+    not count as a document.  A repeated row counts again and loses the same lines.  Columns of ``docs`` with the two added
     names are replaced.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).drop("n_lines", "n_dropped")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    found = docs.select("doc_id", F.explode(line_keys(lines, least_length)).alias("key")).select("doc_id", "key.*")
+    found = docs.filter("doc_id is not null").select("doc_id", F.explode(line_keys(lines, least_length)).alias("key")).select("doc_id", "key.*")
     found = settled(found)
     ends = found.select(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     runs = LineRuns()
@@ -101,17 +102,20 @@ def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_documents:
         .agg(F.collect_set(F.struct(*KEY)).alias("shared_keys"))
         .withColumnRenamed("doc_id", "shared_in")
     )
+    # The document travels as one column, so that its own columns may have any names.
+    own = F.col("doc")
+    lines = F.split(F.coalesce(own["text"], F.lit("")), "\n", -1)
     kept = F.filter(
         lines,
         lambda line: (F.char_length(line) < least_length) | ~F.array_contains("shared_keys", _hashed(ascii_lower(stripped(line)))),
     )
-    joined = docs.join(drops.hint("shuffle_hash"), F.col("doc_id") == F.col("shared_in"), "left").withColumn(
+    joined = docs.select(F.struct("*").alias("doc")).join(drops.hint("shuffle_hash"), own["doc_id"] == F.col("shared_in"), "left").withColumn(
         "kept_lines", F.when(F.col("shared_keys").isNotNull(), kept)
     )
     changed = F.col("kept_lines").isNotNull()
     n_lines = F.size(lines)
     return joined.select(
-        *[F.when(changed, F.array_join("kept_lines", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        *[F.when(changed, F.array_join("kept_lines", "\n")).otherwise(own[c]).alias(c) if c == "text" else own[c].alias(c) for c in docs.columns],
         n_lines.cast("long").alias("n_lines"),
         F.when(changed, n_lines - F.size("kept_lines")).otherwise(0).cast("long").alias("n_dropped"),
     )

@@ -204,3 +204,34 @@ def test_prefix_counts_of_odd_texts(text):
     model, counter = SentencePieceProcessor(model_file=path), token_counts.PrefixCounter(token_counts.read_pieces(path))
     assert counter.prefixes(text) == [len(model.encode(text[:k])) for k in range(1, len(text) + 1)]
     assert counter.count(text) == len(model.encode(text))
+
+
+def test_rows_without_id_repeated_rows_and_clashing_names(spark):
+    shared = "This line of the footer appears in many documents"
+    texts = [prose(i, 60) + "\n" + shared for i in range(6)]
+    rows = [(i, text, "a", 1, "x", 2) for i, text in enumerate(texts)]
+    rows += [rows[0], (None, texts[1], "a", 1, "x", 2), (None, None, None, None, None, None), (None, texts[2], "a", 1, "x", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot int, shared_keys string, kept_lines int")
+
+    mixed = mixing.mix_sources(docs).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in mixed) == Counter(row[:3] for row in rows)
+    assert mixed[0].__fields__ == ["doc_id", "text", "source", "shared_keys", "kept_lines", "block", "release", "deadline", "slot"]
+
+    clean = repeated_lines.drop_shared_lines(docs).collect()
+    assert Counter(r.doc_id for r in clean) == Counter(row[0] for row in rows)
+    assert {(r.doc_id, r.n_dropped) for r in clean} == {(i, int(i is not None and i < 5)) for i in [None, *range(6)]}
+    assert {(r.shared_keys, r.kept_lines) for r in clean} == {("x", 2), (None, None)}
+
+    groups = near_texts.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.component_id or 0, r.kept) for r in groups) == sorted(
+        (row[0] is None, row[0] or 0, row[0] or 0, True) for row in rows
+    )
+
+    whole = repeated_passages.remove_repeated_passages(docs, 64).collect()
+    assert {r.doc_id: r.n_removed > 0 for r in whole} == {None: False, 0: True} | {i: False for i in range(1, 6)}
+
+    model = quality.AttentionModel.fresh()
+    assert Counter(quality.keep_good_texts(docs, model, 0.0).collect()) == Counter(docs.collect())
+    assert quality.keep_good_texts(docs, model, 1.1).count() == 0
+    leaks = benchmark_leaks.find_benchmark_leaks(docs, spark.createDataFrame([(7, texts[0]), (None, texts[3])], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in leaks.collect()] == [(0, 7)]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.columns import ascii_lower, stripped
-from offerlake.llm.graph import settled
+from offerlake.llm.graph import joined_by_count, settled
 
 FANOUT = 3
 # Two hashes together tell lines apart in any corpus.
@@ -95,8 +95,9 @@ def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_documents:
         above = F.lit(True) if low is None else F.col("doc_id") > low
         upto = F.lit(True) if high is None else F.col("doc_id") <= high
         runs.add(found.filter(above & upto))
+    shared = runs.shared(least_documents).withColumnRenamed("documents", "times")
     drops = (
-        found.join(runs.shared(least_documents), KEY)
+        joined_by_count(found, shared, KEY)
         .filter("doc_id <> keeper")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(*KEY)).alias("shared_keys"))

@@ -1,8 +1,7 @@
 """Dump records -> validated, typed offer rows.
 
-Every rule is a column expression over one VARIANT record, so it can run on an
-exploded record column or inside a higher-order function over a whole file's
-record array (the strict loader checks whole files that way, without a shuffle).
+Every rule is a column expression over one VARIANT record, so it runs on an
+exploded record column and is compiled with the rest of the stage.
 """
 
 from __future__ import annotations
@@ -211,72 +210,61 @@ def check_required(normalized: DataFrame) -> DataFrame:
     )
 
 
-def stage_files(
+def stage_records(
     files: DataFrame, prefix: str = HIRELOOP_PREFIX, site: str = HIRELOOP_SITE
 ) -> DataFrame:
-    """One row per ``.json`` dump file with every record checked and normalized.
+    """One row per record of the ``.json`` dump files, checked and normalized.
 
-    Columns: path, modified_at, readable, file_reason (first fault of the file:
-    ``unreadable_file`` or the first rejected record's reason), n_records,
-    n_accepted and ``items`` = array of (pos, reason, offer).  Everything is
-    computed inside the file's row, so file-level rules need no shuffle, and the
-    result can be written once and read by every later step.
+    Columns: path, modified_at, readable, pos, reason (NULL when accepted) and offer
+    (NULL when a rule on the record's own fields rejects it).  A file without records
+    has one row with a NULL pos, whose reason is ``unreadable_file`` if it cannot be read.
+    Nothing is shuffled, and the result can be written once and read by every later step.
     """
     from offerlake.sources.dumps import json_dump_files, with_records
 
-    parsed = with_records(json_dump_files(files))
-    checked = F.transform(
-        F.col("records"),
-        lambda r: F.struct(reject_reason(r).alias("reason0"), typed_record(r).alias("t")),
+    # posexplode_outer also keeps the optimizer from parsing each body again for a
+    # non-empty check below the projection.
+    records = with_records(json_dump_files(files)).select(
+        "path", "modified_at", "readable", F.posexplode_outer("records").alias("pos", "rec")
     )
-    shaped = F.transform(
-        checked,
-        lambda x: F.struct(
-            x["reason0"].alias("reason0"),
-            F.when(x["reason0"].isNull(), F.struct(*offer_columns(x["t"], prefix, site))).alias(
-                "offer"
-            ),
-        ),
-    )
-    items = F.transform(
-        shaped,
-        lambda x, i: F.struct(
-            i.alias("pos"),
-            F.coalesce(
-                x["reason0"],
-                F.when(F.size(missing_required(x["offer"])) > 0, F.lit(REQUIRED_NULL)),
-            ).alias("reason"),
-            x["offer"].alias("offer"),
-        ),
-    )
-    staged = parsed.select("path", "modified_at", "readable", items.alias("items"))
-    first_fault = F.filter(F.col("items"), lambda x: x["reason"].isNotNull())
-    return staged.select(
+    is_record = F.col("pos").isNotNull()
+    typed = records.select(
         "path",
         "modified_at",
         "readable",
-        F.when(~F.col("readable"), F.lit(UNREADABLE_FILE))
-        .otherwise(F.try_element_at(first_fault, F.lit(1))["reason"])
-        .alias("file_reason"),
-        _count(F.col("items")).alias("n_records"),
-        _count(F.filter(F.col("items"), lambda x: x["reason"].isNull())).alias("n_accepted"),
-        "items",
+        "pos",
+        F.when(is_record, reject_reason(F.col("rec")))
+        .when(~F.col("readable"), F.lit(UNREADABLE_FILE))
+        .alias("reason"),
+        typed_record(F.col("rec")).alias("t"),
+    )
+    fits = is_record & F.col("reason").isNull()
+    offer = F.when(fits, F.struct(*offer_columns(F.col("t"), prefix, site)))
+    built = typed.select("path", "modified_at", "readable", "pos", "reason", offer.alias("offer"))
+    incomplete = F.col("offer").isNotNull() & (F.size(missing_required(F.col("offer"))) > 0)
+    return built.withColumn(
+        "reason", F.coalesce("reason", F.when(incomplete, F.lit(REQUIRED_NULL)))
     )
 
 
-def _count(arr: Column) -> Column:
-    """Array length with NULL counted as 0 (``size(NULL)`` differs between SQL modes)."""
-    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
+def staged_items(staged: DataFrame) -> DataFrame:
+    """The records among staged rows: path, modified_at, pos, reason, offer."""
+    return staged.where(F.col("pos").isNotNull()).select(
+        "path", "modified_at", "pos", "reason", "offer"
+    )
 
 
-def staged_items(staged: DataFrame) -> DataFrame:
-    """Explode staged files to one row per record: path, modified_at, file_reason, pos, reason, offer."""
-    # explode_outer, then a filter above it: a plain explode makes the optimizer
-    # add a non-empty filter that it pushes below the projection, evaluating the
-    # whole per-file record chain again when ``staged`` is not materialized.
-    exploded = staged.select(
-        "path", "modified_at", "file_reason", F.explode_outer("items").alias("item")
-    ).where(F.col("item").isNotNull())
-    return exploded.select(
-        "path", "modified_at", "file_reason", "item.pos", "item.reason", "item.offer"
+def file_facts(staged: DataFrame) -> DataFrame:
+    """One row per staged file: path, modified_at, readable, file_reason, n_records, n_accepted.
+
+    ``file_reason`` is the file's first fault: ``unreadable_file`` or the reason of its
+    first rejected record.  Counts are combined in each task before the shuffle.
+    """
+    fault = F.when(F.col("reason").isNotNull(), F.struct("pos", "reason"))
+    return staged.groupBy("path").agg(
+        F.min("modified_at").alias("modified_at"),
+        F.bool_and("readable").alias("readable"),
+        F.min(fault)["reason"].alias("file_reason"),
+        F.count("pos").alias("n_records"),
+        F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).alias("n_accepted"),
     )

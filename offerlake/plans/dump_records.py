@@ -1,8 +1,7 @@
 """Jobs over the raw dump files: scanning, validation, normalization, file summaries.
 
-All per-record work happens inside the scan's tasks (one dump file per row,
-records exploded in place).  Only the summaries grouped by month or by offer
-key shuffle, and they aggregate partially before the shuffle.
+All per-record work happens inside the scan's tasks (files are taken apart into
+records first).  Only the summaries by file, month or offer key shuffle, and they aggregate partially before the shuffle.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ def scan_json_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record checked and (when accepted) normalized, from the one-pass file staging."""
-    return R.staged_items(R.stage_files(_files(spark, tables_dir)))
+    """Every record checked and (when accepted) normalized, in one pass."""
+    return R.staged_items(R.stage_records(_files(spark, tables_dir)))
 
 
 def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def build_offer_link(
     site: str = R.HIRELOOP_SITE,
 ) -> DataFrame:
     files = _files(spark, tables_dir)
-    items = R.staged_items(R.stage_files(files, prefix, site)).where(F.col("offer").isNotNull())
+    items = R.staged_items(R.stage_records(files, prefix, site)).where(F.col("offer").isNotNull())
     return items.select("path", "pos", "offer.link", "offer.source")
 
 
@@ -84,26 +83,20 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ``.json`` dump: readable, records, accepted, rejected, loaded (no shuffle)."""
+    """Per ``.json`` dump: readable, records, accepted, rejected, loaded."""
     from offerlake.plans.loaders import summary
 
-    return summary(R.stage_files(_files(spark, tables_dir)))
+    return summary(R.file_facts(R.stage_records(_files(spark, tables_dir))))
 
 
 def rejections(files: DataFrame) -> DataFrame:
     """Every rejection of the ``.json`` files: ``(path, modified_at, pos, reason)``.
 
     An unreadable file is one rejection with reason ``unreadable_file`` and NULL
-    pos.  One pass: ``explode_outer`` keeps a row for files without records.
+    pos.
     """
-    staged = R.stage_files(files)
-    rows = staged.select(
-        "path", "modified_at", "readable", F.explode_outer("items").alias("item")
-    )
-    reason = F.when(~F.col("readable"), F.lit(R.UNREADABLE_FILE)).otherwise(F.col("item.reason"))
-    return rows.select("path", "modified_at", F.col("item.pos").alias("pos"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    staged = R.stage_records(files)
+    return staged.where(F.col("reason").isNotNull()).select("path", "modified_at", "pos", "reason")
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +112,7 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per natural key in the dumps: appearances, files, versions, first and last publication."""
-    items = R.staged_items(R.stage_files(_files(spark, tables_dir)))
+    items = R.staged_items(R.stage_records(_files(spark, tables_dir)))
     accepted = items.where(F.col("reason").isNull()).select(
         "path", *[F.col(f"offer.{c}").alias(c) for c in NATURAL_KEY + ["date_add"]]
     )
@@ -139,7 +132,7 @@ def offer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     follows how long offers stay open.  Keys with a NULL location do not occur
     in dumps (an absent city is '').
     """
-    items = R.staged_items(R.stage_files(_files(spark, tables_dir)))
+    items = R.staged_items(R.stage_records(_files(spark, tables_dir)))
     accepted = items.where(F.col("reason").isNull()).select(
         "modified_at", *[F.col(f"offer.{c}").alias(c) for c in NATURAL_KEY]
     )

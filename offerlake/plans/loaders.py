@@ -2,10 +2,10 @@
 
 A dump load runs as three written stages under one output folder:
 
-1. ``staged_files``: every ``.json`` dump with each record checked and normalized
-   (one pass over the bodies, one file per row, no shuffle).
-2. ``quarantine``, ``unreadable_files`` and ``load_summary``: narrow projections
-   of the staged files.
+1. ``staged_records``: every record of the ``.json`` dumps, checked and normalized
+   (one pass over the bodies, one record per row, no shuffle).
+2. ``quarantine``, ``unreadable_files`` and ``load_summary``, from a few narrow columns
+   of the staged records.
 3. The merge of the accepted records into the offer table, written as a new
    version of a :class:`VersionedTable` at a place of the caller's choice (``offers``
    under the output folder when none is given).
@@ -34,11 +34,11 @@ from offerlake.sources.versioned import VersionedTable
 
 def accepted_batch(staged: DataFrame, strict: bool = False) -> DataFrame:
     """Accepted records as a merge batch (payload + ``arrival`` = (path, pos))."""
-    items = R.staged_items(staged)
-    keep = F.col("reason").isNull()
+    accepted = R.staged_items(staged).where(F.col("reason").isNull())
     if strict:
-        keep = keep & F.col("file_reason").isNull()
-    return items.where(keep).select(
+        faulty = staged.where(F.col("reason").isNotNull()).select("path").distinct()
+        accepted = accepted.join(faulty, "path", "left_anti")
+    return accepted.select(
         *[F.col(f"offer.{c}").alias(c) for c in PAYLOAD_COLUMNS],
         F.struct("path", "pos").alias("arrival"),
     )
@@ -80,7 +80,7 @@ def load_dumps(
     Returns the versioned offer table; its latest version is the new table.  See
     :func:`merge_load` for ``stored`` and ``table_dir``.
     """
-    staged = write_once(R.stage_files(files, prefix, site), f"{out_dir}/staged_files")
+    staged = write_once(R.stage_records(files, prefix, site), f"{out_dir}/staged_records")
     items = R.staged_items(staged)
     write_once(
         items.where(F.col("reason").isNotNull()).select("path", "pos", "reason"),
@@ -90,9 +90,10 @@ def load_dumps(
         staged.where(~F.col("readable")).select("path", "modified_at"),
         f"{out_dir}/unreadable_files",
     )
-    write_once(summary(staged), f"{out_dir}/load_summary")
+    facts = R.file_facts(staged)
+    write_once(summary(facts), f"{out_dir}/load_summary")
     if strict:
-        discarded = staged.where(F.col("file_reason").isNotNull())
+        discarded = facts.where(F.col("file_reason").isNotNull())
         write_once(
             discarded.select("path", F.col("file_reason").alias("reason")),
             f"{out_dir}/discarded_files",
@@ -100,9 +101,9 @@ def load_dumps(
     return merge_load(spark, accepted_batch(staged, strict), stored, out_dir, table_dir)
 
 
-def summary(staged: DataFrame) -> DataFrame:
-    """Per-file load summary from the staged files (a projection, no shuffle)."""
-    return staged.select(
+def summary(facts: DataFrame) -> DataFrame:
+    """Per-file load summary from the facts of the staged files."""
+    return facts.select(
         "path",
         "readable",
         F.col("n_records").alias("records"),
@@ -149,7 +150,7 @@ def salary_report_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized dump records that pass the required-field check, as a merge batch."""
     files = read_table(spark, tables_dir, "dump_files")
-    return accepted_batch(R.stage_files(files))
+    return accepted_batch(R.stage_records(files))
 
 
 def upsert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each micro-batch is handled by :class:`DumpStreamMerger` inside
 ``foreachBatch``:
 
 1. drop files whose path was loaded before (a path that arrives again is ignored);
-2. check and normalize the records (the batch's staged files are written once);
+2. check and normalize the records (the batch's staged records are written once);
 3. merge the accepted records newest-wins into the latest table version, with
    arrival ``(modified_at, path, pos)`` after every stored row, and write the
    result as a new version: each arrival becomes visible whole or not at all;
@@ -62,8 +62,8 @@ class DumpStreamMerger:
         ).select("path", "f.modified_at", "f.body")
         files = files.join(self._loaded().select("path"), "path", "left_anti")
 
-        staged_root = f"{self.out}/staged_files"
-        batches.write_batch(R.stage_files(files, self.prefix, self.site), staged_root, batch_id)
+        staged_root = f"{self.out}/staged_records"
+        batches.write_batch(R.stage_records(files, self.prefix, self.site), staged_root, batch_id)
         staged = [p for b, p in batches.complete_batches(spark, staged_root) if b == batch_id][0]
         staged = spark.read.parquet(staged)
         items = R.staged_items(staged)
@@ -86,7 +86,7 @@ class DumpStreamMerger:
         if self.month_counts:
             self.counts.write(reports.offers_by_month(self.table.read()))
         batches.write_batch(
-            staged.select("path", "modified_at"), f"{self.out}/loaded_paths", batch_id
+            staged.select("path", "modified_at").distinct(), f"{self.out}/loaded_paths", batch_id
         )
 
     def quarantine(self) -> DataFrame:

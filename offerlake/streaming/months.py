@@ -33,7 +33,7 @@ COUNT_SCHEMA = "year_month string, total_offers bigint"
 
 def keyed_records(files: DataFrame) -> DataFrame:
     """Accepted dump records as ``(key..., solo, date_add, modified_at, path, pos, year_month)``."""
-    items = R.staged_items(R.stage_files(files)).where(F.col("reason").isNull())
+    items = R.staged_items(R.stage_records(files)).where(F.col("reason").isNull())
     solo = F.when(
         F.col("offer.location").isNull(), F.concat_ws("#", F.col("path"), F.col("pos").cast("string"))
     )

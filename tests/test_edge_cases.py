@@ -138,7 +138,7 @@ def test_record_rules(spark):
     assert first.employment == "b2b, b2b" and first.tech_stack == {"Go": 5}
     assert {k: (float(v["from"]), v["currency"]) for k, v in first.salary.items()} == {"B2B": (10000.0, "pln"), "b2b": (1.0, "eur")}
     assert first.link == "https://hireloop.example/job-offer/"
-    staged = {r.path: r for r in R.stage_files(files).collect()}
+    staged = {r.path: r for r in R.file_facts(R.stage_records(files)).collect()}
     assert set(staged) == {"d/a.json", "d/b.json", "d/c.json"}
     assert (staged["d/b.json"].readable, staged["d/b.json"].n_records, staged["d/b.json"].file_reason) == (True, 0, None)
     assert (staged["d/c.json"].readable, staged["d/c.json"].file_reason) == (False, "unreadable_file")

@@ -16,7 +16,7 @@ COLS = ["title", "company", "location", "category", "position", "date_add", "sal
 
 
 def _batch(spark, files):
-    return accepted_batch(R.stage_files(files))
+    return accepted_batch(R.stage_records(files))
 
 
 @pytest.mark.parametrize("where", ["sf001", "odd"])

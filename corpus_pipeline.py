@@ -34,8 +34,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each document."""
-    groups = settled(near_duplicate_groups(docs))
+    """Keep one document of each group of near-duplicates (80 % alike), and one row of each document."""
+    groups = settled(near_duplicate_groups(docs, percent=80))
     repeated = settled(groups.filter("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
     single = docs.join(groups.filter("not kept").select("doc_id").union(repeated), "doc_id", "left_anti")
     several = docs.join(few_or_hashed(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,24 +24,39 @@ from offerlake.llm.graph import components, settled
 from offerlake.llm.shingles import mix, shingle_sets, slices
 from offerlake.llm.superminhash import bands, signatures
 
-# 24 bands of 7 places find a pair at similarity 0.85 with probability above 0.9999.
-BANDS, BAND_ROWS = 24, 7
+# A pair exactly at the similarity limit shares no band with at most this probability.
+MISSED = 1e-4
+# A signature has at most this many places.
+PLACES = 256
 # A comparison block holds at most about this many texts, or shingles, from each side.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1_000_000
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            elements, begins = shingle_sets(part.column("text"))
-            keys = bands(signatures(elements, begins, BANDS * BAND_ROWS), BAND_ROWS)
-            sums = [np.append(np.uint64(0), np.cumsum(mix(elements + np.uint64(salt)))) for salt in (1, 2)]
-            one, two = ((s[begins[1:]] - s[begins[:-1]]).view(np.int64) for s in sums)
-            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.reshape(-1))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(begins).astype(np.int64)), pa.array(one), pa.array(two), lists],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-            )
+def band_layout(percent: int) -> tuple[int, int]:
+    """How many bands, of how many places each, find pairs from ``percent`` on: the longest bands that fit."""
+    alike = min(percent, 99) / 100
+    for rows in range(7, 0, -1):
+        count = math.ceil(math.log(MISSED) / math.log(1 - alike**rows)) if alike > 0 else PLACES + 1
+        if count * rows <= PLACES:
+            return count, rows
+    raise ValueError(f"no bands find texts that are only {percent} percent alike")
+
+
+def _signer(count: int, rows: int):
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                elements, begins = shingle_sets(part.column("text"))
+                keys = bands(signatures(elements, begins, count * rows), rows)
+                sums = [np.append(np.uint64(0), np.cumsum(mix(elements + np.uint64(salt)))) for salt in (1, 2)]
+                one, two = ((s[begins[1:]] - s[begins[:-1]]).view(np.int64) for s in sums)
+                lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, count, dtype=np.int32), keys.reshape(-1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(begins).astype(np.int64)), pa.array(one), pa.array(two), lists],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                )
+
+    return signed
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +130,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     itself included) and ``kept`` (whether that is its own id).  A null, empty or blank
     text has no shingles and links with nothing; neither does a text without ``doc_id``, which
     is kept.  Equal sets always link, and a repeated row gets the same answer again; an empty
-    table gives an empty result.  Bands are laid out for ``percent`` of 80 or more.
+    table gives an empty result.  Bands are laid out for ``percent``, which is at least 4.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = settled(docs.mapInArrow(_signed, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    signed = settled(docs.mapInArrow(_signer(*band_layout(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     classes = settled(
         signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))

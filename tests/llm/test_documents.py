@@ -78,6 +78,12 @@ def test_near_duplicate_groups(docs, texts, none):
     assert near_texts.near_duplicate_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_bands_find_pairs_at_the_limit(percent):
+    count, rows = near_texts.band_layout(percent)
+    assert count * rows <= 256 and (1 - (percent / 100) ** rows) ** count <= 1e-4
+
+
 def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "BLOCK_TEXTS", 4)
     words = prose(9, 200).split()

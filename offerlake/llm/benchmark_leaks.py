@@ -123,11 +123,11 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
     first = F.col("place") - F.col("at")
     windows = settled(
         words.join(few_or_hashed(anchors), "word")
-        .filter(first >= 0)
         .groupBy("doc_id", first.alias("first"), "item_id", "shingles", "enough")
         .agg(F.count("*").alias("found"))
         .filter("found >= enough")
-        .select("doc_id", "first", "shingles")
+        # An item whose first words are cut off would begin before the text; its window is the text's first.
+        .select("doc_id", F.greatest(F.lit(0), "first").alias("first"), "shingles")
         .distinct()
     )
 

@@ -140,6 +140,14 @@ def test_benchmark_leaks(spark, docs, texts, none):
     assert benchmark_leaks.find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_item_without_its_first_or_last_word(spark):
+    item, other = prose(21, 20).split(), prose(22, 30)
+    rows = [(1, " ".join(item[1:]) + " " + other), (2, other + " " + " ".join(item[:-1])), (3, " ".join(item[1:])), (4, " ".join(item[5:]) + " " + other)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_leaks.find_benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.first_word, r.similarity) for r in found} == {(1, 0, 15 / 17), (2, 30, 15 / 17), (3, 0, 15 / 17)}
+
+
 def test_mix_keeps_every_document(docs, texts, none):
     rows = mixing.mix_sources(docs, block_bytes=2000).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)

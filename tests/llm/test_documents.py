@@ -157,13 +157,23 @@ def test_mix_keeps_every_document(docs, texts, none):
         mixing.mix_sources(docs, {"s1": 1.0})
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {f"s{i}": i + 1 for i in range(20)}, {"a": 1, None: 1e-9}])
+@pytest.mark.parametrize(
+    "weights", [{"a": 5, "b": 3, "c": 2}, {f"s{i}": i + 1 for i in range(20)}, {"a": 1, None: 1e-9}, {"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.2999, "c": 0.0001}]
+)
 def test_mix_stays_within_one_block(weights):
-    shares = mixing.period_shares(weights, 1000)
+    total, length = sum(weights.values()), 30_000
+    order = mixing.block_order(weights, {s: int(w / total * length) + 1 for s, w in weights.items()}).to_pylist()
     done = Counter()
-    for turn in mixing.period_order(shares):
+    for turn in order[: length - len(weights)]:
+        assert turn["block"] == done[turn["source"]] and turn["release"] <= turn["slot"] < turn["deadline"]
         done[turn["source"]] += 1
-        assert all(abs(done[s] - shares[s] / 1000 * (turn["slot"] + 1)) < 1 for s in shares)
+        assert all(abs(done[s] - w / total * (turn["slot"] + 1)) < 1 + 1e-6 for s, w in weights.items())
+
+
+def test_mix_of_a_source_that_outlasts_the_others():
+    order = mixing.block_order({"a": 1.0, "b": 1e-6}, {"a": 3, "b": 50}).to_pylist()
+    assert len(order) == 53 and all(turn["release"] <= turn["slot"] < turn["deadline"] for turn in order)
+    assert order[-1]["slot"] >= 49_000_000
 
 
 def test_quality_learns_junk_passages(spark):

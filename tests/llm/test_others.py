@@ -82,3 +82,26 @@ def test_licenses(spark):
     assert found["a/b/d/e/x.txt"] == ("GPL-3.0-only", "directory", "a/b/d")
     assert found["z/driver.txt"] == found["top.txt"] == (None, "nowhere", None)
     assert None in found
+
+
+def test_full_licenses_and_wrapped_headers(spark):
+    texts = dict(licenses.full_texts())
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    rows = [
+        ("m/LICENSE", texts["MIT"].replace("<year> <copyright holders>", "2020 Somebody")),
+        ("m/src/code.py", "import os"),
+        ("g/COPYING", texts["GPL-3.0-only"]),
+        ("h/code.py", "import os\n# Copyright (C) 2020 Somebody\n" + "".join(f"# {line}\n" for line in gpl) + "import re\nprint(re, os)\n"),
+        ("b/code.c", "/*\n" + texts["BSD-2-Clause"].replace("<year> <owner>", "2020 Somebody") + "\n*/\nint main() { return 0; }\n"),
+        ("o/code.py", "# Everybody may enjoy this melody forever\nimport os"),
+    ]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path: (r.license, r.found_in) for r in licenses.scan_licenses(files, [*licenses.TEMPLATES, ("Melody", "Everybody may enjoy this melody forever.")]).collect()}
+    assert found == {
+        "m/LICENSE": ("MIT", "own text"),
+        "m/src/code.py": ("MIT", "directory"),
+        "g/COPYING": ("GPL-3.0-only", "own text"),
+        "h/code.py": ("GPL-3.0-or-later", "own text"),
+        "b/code.c": ("BSD-2-Clause", "own text"),
+        "o/code.py": ("Melody", "own text"),
+    }

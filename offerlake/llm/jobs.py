@@ -7,10 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import benchmark_leaks, hosts, mixing, near_texts, near_vectors, quality, repeated_lines, repeated_passages, token_counts
+from offerlake.llm import (
+    benchmark_leaks,
+    hosts,
+    mixing,
+    near_texts,
+    near_vectors,
+    pair_encoding,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    target_sampling,
+    token_counts,
+)
 from offerlake.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +74,16 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by URL rules, and by its host's trust where none fits."""
     return hosts.judge_urls(read_table(spark, tables_dir, "pages"), hosts.RULES)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as byte-pair tokens and back, as digests of the ids and of the decoded text."""
+    encoder = pair_encoding.read_encoder(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    coded = pair_encoding.decode_texts(pair_encoding.encode_texts(read_table(spark, tables_dir, "documents"), encoder), encoder)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of one document in twenty, those most like the benchmark's texts."""
+    return target_sampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), percent=5)

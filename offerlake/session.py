@@ -25,6 +25,8 @@ def local_session(app_name: str = "offerlake", cores: str = "*") -> SparkSession
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # A repeated key in a dump record keeps its last value.
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         # Page rows carry whole HTML documents: keep Arrow batches to Python small.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .getOrCreate()

@@ -1,20 +1,23 @@
 """Dump files -> one row per JSON record.
 
 A dump file is a row ``(path, modified_at, body)`` whose body should be one JSON
-array of offer records.  The body is parsed once into a VARIANT; records stay
-VARIANTs, so later steps read fields without re-parsing text and can tell an
-absent key (SQL NULL) from an explicit JSON null (``is_variant_null``).
+array of offer records.  The body is parsed once into one VARIANT per record, so
+later steps read fields without re-parsing text and can tell an absent key (SQL NULL)
+from an explicit JSON null (``is_variant_null``).
 Parsing happens inside the scan's tasks: no shuffle, one file per row.
+
+A record in which a key is repeated keeps the last value when the session sets
+``spark.sql.variant.allowDuplicateKeys``; otherwise its file counts as unreadable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DUMP_SUFFIX = ".json"
-# Every body up to this size fits into one VARIANT.
-WHOLE_BYTES = 16 << 20
+# Only standard JSON counts as readable.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,29 +39,24 @@ def json_dump_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(DUMP_SUFFIX))
 
 
-def record_array(body: Column) -> Column:
-    """The body as ``array<variant>``; NULL when it is not a readable JSON array.
-
-    A body too long for one VARIANT is cut into its elements first, and each is parsed alone.
-    """
-    whole = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    pieces = F.transform(F.from_json(body, "array<string>"), lambda record: F.try_parse_json(F.coalesce(record, F.lit("null"))))
-    return F.when(F.octet_length(body) <= WHOLE_BYTES, whole).otherwise(pieces)
-
-
 def with_records(files: DataFrame) -> DataFrame:
     """Add ``records`` (``array<variant>``) and ``readable`` to each dump file row.
 
+    A body is readable when all of it is one JSON array.  The parser stops at the end of the
+    first value, so each body is parsed inside an array that a checksum of it closes: the
+    checksum comes second only if nothing else follows the body's own array.
+
     Parsing is the costly step, so a dump table that arrives in fewer splits
     than there are cores is spread by path first.
     """
     from offerlake.session import spread
 
-    # A repeated key keeps its last value instead of making the whole file unreadable.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spread(files, "path").withColumn("records", record_array(F.col("body"))).withColumn(
-        "readable", F.col("records").isNotNull()
-    )
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), F.col("body"), F.lit(',["'), seal, F.lit('"]]'))
+    parsed = spread(files, "path").withColumn("parsed", F.from_json(sealed, "array<array<variant>>", STRICT))
+    closes = (F.size("parsed") == 2) & (F.try_variant_get(F.get(F.get("parsed", 1), 0), "$", "string") == seal)
+    records = F.when(closes, F.get("parsed", 0))
+    return parsed.withColumn("records", records).withColumn("readable", F.col("records").isNotNull()).drop("parsed")
 
 
 def scan_records(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Inputs that once gave wrong answers."""
 
+import json
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from offerlake.functions.salary import rounded_mean
 from offerlake.functions.timestamps import parse_day, parse_instant_utc
 from offerlake.operators.filters import filter_date_range
 from offerlake.operators.quality import salary_outliers
+from offerlake.operators.records import file_facts, stage_records
 from offerlake.plans import stream_jobs
 from offerlake.schema import TABLE_SCHEMAS
 from offerlake.sources import dumps
@@ -50,13 +52,25 @@ def test_text_around_a_bare_angle_bracket_is_one_node():
     assert "Saved from https://a.example/x?a<3 b" in [str(s) for s in html.iter_strings(page)]
 
 
-def test_long_bodies_and_repeated_keys_are_read(spark, monkeypatch):
-    bodies = ['[{"id":"a","id":"b"},null,{"id":"c"}]', '[{"id":"a"},', "[]"]
+def test_only_whole_json_arrays_are_read(spark):
+    good = {
+        '[{"id":"a","id":"b"},null,{"id":"c"}]': ['{"id":"b"}', "null", '{"id":"c"}'],
+        ' \n["12","abc",12,[1]]\n ': ['"12"', '"abc"', "12", "[1]"],
+        "[]": [],
+        # One body of more than 16 MB.
+        json.dumps(["x" * 1000, "12"] * 9000): [json.dumps("x" * 1000), '"12"'] * 9000,
+    }
+    bad = ['[{"id":"a"},', '[{"id":"a"}] oops [2]', "[1][2]", "[1],[2]", "[1]]", "[1],0]", "[NaN]", "[{'id':1}]", '{"id":"a"}', "null", "12", "", " ", "[1,]", '[{"id":1}] // end']
+    # The same faults behind as many good records as make a body long.
+    bad += [json.dumps(["x" * 1000] * 17_000) + " oops", "[NaN," + json.dumps(["x" * 1000] * 17_000)[1:]]
+    bodies = [*good, *bad]
     files = spark.createDataFrame([(f"{i}.json", None, b) for i, b in enumerate(bodies)], "path string, modified_at timestamp_ntz, body string")
-    expected = [("0.json", 0, '{"id":"b"}'), ("0.json", 1, "null"), ("0.json", 2, '{"id":"c"}')]
-    for limit in (dumps.WHOLE_BYTES, 0):
-        monkeypatch.setattr(dumps, "WHOLE_BYTES", limit)
-        assert sorted(map(tuple, dumps.scan_json_dumps(files).collect())) == expected
+    found = {i: [] for i in range(len(bodies))}
+    for path, _, record in sorted(dumps.scan_json_dumps(files).collect()):
+        found[int(path.removesuffix(".json"))].append(record)
+    assert [found[i] for i in range(len(bodies))] == [*good.values(), *([] for _ in bad)]
+    facts = {r.path: r.readable for r in file_facts(stage_records(files)).collect()}
+    assert [facts[f"{i}.json"] for i in range(len(bodies))] == [True] * len(good) + [False] * len(bad)
 
 
 def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):

@@ -13,10 +13,11 @@ rows, is reduced per task first and never gathered into one task.  ``rank`` is
 a struct with a unique arrival at its end, so the choice is deterministic.
 
 Ids: a stored key keeps the smallest stored id of its rows.  New keys get
-``max_stored_id + 1 + seq * ID_BUCKETS + bucket`` where ``bucket`` hashes the
-key and ``seq`` numbers the bucket's new keys by first arrival: unique, never a
-stored id, identical when the same load runs again, and computed without any
-global sort.
+``max_stored_id + 1 + seq * width + bucket`` where ``bucket`` hashes the key into
+``width`` buckets and ``seq`` numbers the bucket's new keys by first arrival: unique,
+never a stored id, identical when the same load runs again, and computed without any
+global sort.  A table kept in buckets numbers keys in its own, so the shuffle that
+numbers them also brings each bucket's rows together for writing.
 """
 
 from __future__ import annotations
@@ -94,17 +95,20 @@ def merge_winners(
     )
 
 
-def assign_ids(winners: DataFrame, max_stored_id: int | None) -> DataFrame:
+def assign_ids(
+    winners: DataFrame, max_stored_id: int | None, bucket: Column | None = None, width: int = ID_BUCKETS
+) -> DataFrame:
     """Keep stored ids; give new keys ids above every stored id (see module doc).
 
-    One pass: the numbering window is partitioned by (bucket, is_new), so the
-    winners are aggregated once and shuffled once more, evenly (one row per key).
+    ``bucket`` numbers the ``width`` buckets of the table from 0.  One pass: the winners are
+    aggregated once and shuffled once more, evenly (one row per key).
     """
     base = (max_stored_id if max_stored_id is not None else 0) + 1
-    bucket = F.pmod(F.col("key_hash"), F.lit(ID_BUCKETS))
-    is_new = F.col("kept_id").isNull()
-    seq = F.row_number().over(Window.partitionBy(bucket, is_new).orderBy("first_arrival")) - 1
-    fresh_id = F.lit(base) + seq * F.lit(ID_BUCKETS) + bucket
+    if bucket is None:
+        bucket = F.pmod(F.col("key_hash"), F.lit(width))
+    # New keys come first in each bucket, so that their numbers have no gaps.
+    turn = Window.partitionBy(bucket).orderBy(F.col("kept_id").isNotNull(), "first_arrival")
+    fresh_id = F.lit(base) + (F.row_number().over(turn) - 1) * F.lit(width) + bucket
     return winners.withColumn("id", F.coalesce(F.col("kept_id"), fresh_id)).select(*OFFER_COLUMNS)
 
 
@@ -119,6 +123,8 @@ def upsert(
     key: Sequence[str] = tuple(NATURAL_KEY),
     never_merge: Column | None = None,
     max_stored_id: int | None = None,
+    bucket: Column | None = None,
+    width: int = ID_BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` (payload + ``arrival``) into ``stored`` (offer table) newest-wins."""
     if never_merge is None:
@@ -126,7 +132,7 @@ def upsert(
     if max_stored_id is None:
         max_stored_id = max_id(stored)
     winners = merge_winners(tag_rows(stored, batch), list(key), never_merge)
-    return assign_ids(winners, max_stored_id)
+    return assign_ids(winners, max_stored_id, bucket, width)
 
 
 def upsert_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ A dump load runs as three written stages under one output folder:
    (one pass over the bodies, one record per row, no shuffle).
 2. ``quarantine``, ``unreadable_files`` and ``load_summary``, from a few narrow columns
    of the staged records.
-3. The merge of the accepted records into the offer table, written as a new
-   version of a :class:`VersionedTable` at a place of the caller's choice (``offers``
-   under the output folder when none is given).
+3. The merge of the accepted records into the offer table, a new version of a
+   :class:`BucketedTable` at a place of the caller's choice (``offers`` under the output
+   folder when none is given).  Several loads can merge into one table at the same time.
 
 Each stage reads the previous one from storage, which cuts the lineage: a lost
 executor recomputes at most one stage.  A stopped load is resumed by running it
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from offerlake.operators import filters, merge, reports
 from offerlake.operators import records as R
-from offerlake.schema import OFFER, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
+from offerlake.schema import NATURAL_KEY, OFFER, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
 from offerlake.session import new_run_dir
 from offerlake.sources.batches import write_once
+from offerlake.sources.bucketed import BucketedTable, buckets_for, crowded
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
 
@@ -44,24 +45,50 @@ def accepted_batch(staged: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def merge_into(table: BucketedTable, batch: DataFrame, stored: DataFrame | None, load: str) -> None:
+    """Merge a batch (payload + ``arrival``) into an offer table, once however often it is called.
+
+    ``load`` names the batch.  Only buckets that hold one of its keys are read and written.  A
+    load that another writer overtakes merges again, into the version it missed.  A table
+    without any version starts from ``stored``, or from nothing when that is None.
+    """
+    while True:
+        seen = table.latest() or 0
+        facts = table.facts(seen)
+        if load in facts["loads"]:
+            return
+        width, touched, top = facts["width"], None, facts["top_id"]
+        if not seen:
+            base = stored if stored is not None else table.spark.createDataFrame([], OFFER)
+            width, top = buckets_for(base.count() + batch.count()), merge.max_id(base)
+        elif crowded(facts):
+            base, width = table.read(seen), 4 * width
+        else:
+            touched = [row[0] for row in batch.select(table.bucket(width)).distinct().collect()]
+            base = table.read(seen, touched)
+        merged = merge.upsert(base, batch, max_stored_id=top or 0, bucket=table.bucket(width), width=width)
+        if table.commit(merged, width, seen, touched, load):
+            return
+
+
+def offer_table(spark: SparkSession, table_dir: str) -> BucketedTable:
+    """The lasting offer table in a folder, in buckets by natural key."""
+    return BucketedTable(spark, table_dir, OFFER, NATURAL_KEY)
+
+
 def merge_load(
     spark: SparkSession,
     batch: DataFrame,
     stored: DataFrame | None,
     out_dir: str,
     table_dir: str | None = None,
-) -> VersionedTable:
-    """Merge a load's batch into the offer table at ``table_dir``, once however often it runs.
+) -> BucketedTable:
+    """Merge a load's batch into the offer table at ``table_dir``; see :func:`merge_into`.
 
-    ``out_dir`` identifies the load.  A table without any version starts from ``stored``,
-    or from nothing when that is None.
+    ``out_dir`` identifies the load.
     """
-    table = VersionedTable(spark, table_dir or f"{out_dir}/offers", OFFER)
-    mark = hashlib.sha256(out_dir.rstrip("/").encode()).hexdigest()[:16]
-    if not table.holds(mark):
-        base = table.read() if table.exists() else stored
-        merged = merge.build_table(batch) if base is None else merge.upsert_batch(base, batch)
-        table.write(merged, mark=mark)
+    table = offer_table(spark, table_dir or f"{out_dir}/offers")
+    merge_into(table, batch, stored, hashlib.sha256(out_dir.rstrip("/").encode()).hexdigest()[:16])
     return table
 
 
@@ -74,11 +101,11 @@ def load_dumps(
     prefix: str = R.HIRELOOP_PREFIX,
     site: str = R.HIRELOOP_SITE,
     table_dir: str | None = None,
-) -> VersionedTable:
+) -> BucketedTable:
     """Load dump files into the offer table; everything else is written under ``out_dir``.
 
-    Returns the versioned offer table; its latest version is the new table.  See
-    :func:`merge_load` for ``stored`` and ``table_dir``.
+    Returns the offer table; its latest version is the new table.  See :func:`merge_into`
+    for ``stored`` and :func:`merge_load` for ``table_dir``.
     """
     staged = write_once(R.stage_records(files, prefix, site), f"{out_dir}/staged_records")
     items = R.staged_items(staged)
@@ -265,9 +292,6 @@ def json_columns_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
-
-
 PRUNE_OLDER_DUPLICATES_SQL = """
 SELECT o.* FROM offer_store o
 JOIN (

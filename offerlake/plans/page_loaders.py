@@ -30,8 +30,8 @@ from offerlake.plans.loaders import merge_load
 from offerlake.schema import PAYLOAD_COLUMNS
 from offerlake.session import new_run_dir
 from offerlake.sources.batches import write_once
+from offerlake.sources.bucketed import BucketedTable
 from offerlake.sources.tables import read_table
-from offerlake.sources.versioned import VersionedTable
 
 REQUIRED_NULL = "required_null"
 
@@ -54,7 +54,7 @@ def load_extracted(
     out_dir: str,
     arrival,
     table_dir: str | None = None,
-) -> VersionedTable:
+) -> BucketedTable:
     """Quarantine rejected pages and merge accepted ones into the offer table as a new version."""
     staged = write_once(checked, f"{out_dir}/extracted")
     write_once(
@@ -71,7 +71,7 @@ def load_pages(
     stored: DataFrame | None,
     out_dir: str,
     table_dir: str | None = None,
-) -> VersionedTable:
+) -> BucketedTable:
     """Extract, validate and merge every saved page, in path order."""
     pages = pages.select("path", "url", "html")
     checked = with_reject_reason(P.offers_from_raw(P.read_pages(pages, layouts)))
@@ -139,13 +139,9 @@ def routed_links(lines: DataFrame, sites: Sequence[str] = KNOWN_SITES) -> DataFr
 def linked_pages(lines: DataFrame, pages: DataFrame, sites: Sequence[str] = KNOWN_SITES):
     """Routed URLs joined to their fetched page by exact URL; also the URLs with none."""
     routed = routed_links(lines, sites)
-    fetched = (
-        pages.where(F.col("url").isNotNull())
-        .groupBy("url")
-        .agg(F.min_by(F.struct("path", "html"), F.col("path")).alias("p"))
-        .select("url", "p.path", "p.html")
-    )
-    matched = routed.join(fetched, "url")
+    # The first page of each URL is chosen by its path; only the chosen pages' HTML moves.
+    fetched = pages.where(F.col("url").isNotNull()).groupBy("url").agg(F.min("path").alias("path"))
+    matched = routed.join(fetched, "url").join(pages.select("path", "html"), "path").select(*routed.columns, "path", "html")
     missing = routed.join(fetched, "url", "left_anti")
     return matched, missing
 
@@ -159,7 +155,7 @@ def load_links(
     out_dir: str,
     sites: Sequence[str] = KNOWN_SITES,
     table_dir: str | None = None,
-) -> VersionedTable:
+) -> BucketedTable:
     """Merge offers from the fetched pages of links to ``sites``, in link order.
 
     Routed URLs without a fetched page are listed in ``missing_pages``.

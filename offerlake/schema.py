@@ -37,6 +37,9 @@ OFFER_COLUMNS = [f.name for f in OFFER.fields]
 # Every offer column except the row id: what a loader produces for a new row.
 PAYLOAD_COLUMNS = OFFER_COLUMNS[1:]
 
+# A published version of an offer: the offer columns with the span in which it was current.
+HISTORY_COLUMNS = ["valid_from" if c == "date_add" else c for c in PAYLOAD_COLUMNS] + ["valid_to"]
+
 # The natural key of an offer.  Rows whose location is NULL never merge.
 NATURAL_KEY = ["title", "company", "location", "category"]
 

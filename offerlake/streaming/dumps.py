@@ -5,9 +5,9 @@ Each micro-batch is handled by :class:`DumpStreamMerger` inside
 
 1. drop files whose path was loaded before (a path that arrives again is ignored);
 2. check and normalize the records (the batch's staged records are written once);
-3. merge the accepted records newest-wins into the latest table version, with
-   arrival ``(modified_at, path, pos)`` after every stored row, and write the
-   result as a new version: each arrival becomes visible whole or not at all;
+3. merge the accepted records newest-wins into the buckets of the offer table that hold
+   their keys, with arrival ``(modified_at, path, pos)`` after every stored row, as a new
+   version: each arrival becomes visible whole or not at all, and a small one costs little;
 4. record the loaded paths and mark the batch done.
 
 A restart replays at most the unfinished batch.  Every step is idempotent for
@@ -21,10 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators import merge, reports
+from offerlake.operators import reports
 from offerlake.operators import records as R
-from offerlake.schema import OFFER, PAYLOAD_COLUMNS
+from offerlake.plans.loaders import merge_into
+from offerlake.schema import NATURAL_KEY, OFFER, PAYLOAD_COLUMNS
 from offerlake.sources import batches
+from offerlake.sources.bucketed import BucketedTable
 from offerlake.sources.versioned import VersionedTable
 
 LOADED_SCHEMA = "path string, modified_at timestamp_ntz"
@@ -47,7 +49,7 @@ class DumpStreamMerger:
         self.month_counts = month_counts
         self.prefix = prefix
         self.site = site
-        self.table = VersionedTable(spark, f"{out_dir}/offers", OFFER)
+        self.table = BucketedTable(spark, f"{out_dir}/offers", OFFER, NATURAL_KEY)
         self.counts = VersionedTable(spark, f"{out_dir}/offers_by_month")
 
     def _loaded(self) -> DataFrame:
@@ -76,13 +78,7 @@ class DumpStreamMerger:
             *[F.col(f"offer.{c}").alias(c) for c in PAYLOAD_COLUMNS],
             F.struct("modified_at", "path", "pos").alias("arrival"),
         )
-        if self.table.exists():
-            base = self.table.read()
-        elif self.stored is not None:
-            base = self.stored
-        else:
-            base = spark.createDataFrame([], OFFER)
-        self.table.write(merge.upsert_batch(base, rows))
+        merge_into(self.table, rows, self.stored, f"batch-{batch_id}")
         if self.month_counts:
             self.counts.write(reports.offers_by_month(self.table.read()))
         batches.write_batch(

@@ -54,7 +54,11 @@ def test_upsert_batch_matches_sequential_model(spark, request, where):
 def test_load_json_dumps_equals_upsert_and_is_idempotent(spark, request, where):
     tables = request.getfixturevalue(where)
     loaded = L.load_json_dumps(spark, tables)
-    assert Counter(spark_rows(loaded)) == Counter(spark_rows(L.upsert_batch(spark, tables)))
+    # Stored keys keep their ids; those of new keys only have to be unique.
+    stored = {r["id"] for r in MM.stored_rows(tables)}
+    merged = [(r if r[0] in stored else (None, *r[1:])) for r in spark_rows(L.upsert_batch(spark, tables))]
+    assert Counter((r if r[0] in stored else (None, *r[1:])) for r in spark_rows(loaded)) == Counter(merged)
+    check_ids(loaded, stored)
 
 
 @pytest.mark.parametrize("where", WHERE)

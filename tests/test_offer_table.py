@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlake.plans import link_jobs, loaders, page_jobs, page_loaders, refresh
 from offerlake.session import new_run_dir
 from offerlake.sources.batches import complete_batches
+from offerlake.sources.bucketed import BucketedTable
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
 from tests import merge_model as MM
@@ -48,7 +49,7 @@ def test_refresh_builds_each_load_on_the_last(spark, sf001):
     saved, linked = page_batches(spark, sf001, SITES[1:])
     want = model_rows(MM.merge(MM.stored_rows(sf001), dumps + saved + linked))
     assert Counter(got) == Counter(want), diff(got, want)
-    table = VersionedTable(spark, f"{run}/table")
+    table = loaders.offer_table(spark, f"{run}/table")
     assert table.versions() == [1, 2, 3]
     refresh.refresh_offer_table(spark, sf001, f"{run}/table", f"{run}/run")
     assert table.versions() == [1, 2, 3], "a finished refresh adds nothing when it runs again"
@@ -61,7 +62,7 @@ def test_stopped_load_resumes_and_the_next_builds_on_it(spark, sf001, monkeypatc
     paths = sorted(r.path for r in files.select("path").collect())
     middle = paths[len(paths) // 2]
     first, second = files.where(F.col("path") < middle), files.where(F.col("path") >= middle)
-    real = VersionedTable.write
+    real = BucketedTable.commit
 
     def stopped(table, *args, **kwargs):
         if stop_after:
@@ -69,7 +70,7 @@ def test_stopped_load_resumes_and_the_next_builds_on_it(spark, sf001, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(VersionedTable, "write", stopped)
+        patched.setattr(BucketedTable, "commit", stopped)
         with pytest.raises(InterruptedError):
             loaders.load_dumps(spark, first, stored, f"{run}/one", table_dir=f"{run}/table")
     loaders.load_dumps(spark, first, stored, f"{run}/one", table_dir=f"{run}/table")

@@ -235,22 +235,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     groups = 1 + (mixed.filter(F.col("stretches") <= TASK_STRETCHES).agg(F.sum("stretches")).first()[0] or 0) // TASK_STRETCHES
     group = F.when(F.col("stretches") <= TASK_STRETCHES, F.pmod(F.xxhash64("anchor"), F.lit(groups))).otherwise(F.col("anchor"))
+    # Null marks the stretches of anchors with too many of them for one task.
+    group = F.when(F.col("stretches") <= GROUP_STRETCHES, group)
     asked = joined_by_count(classes.select("anchor", "one.*"), mixed.select("*", F.col("stretches").alias("times")), ["anchor"])
-
-    def stretches(wanted: DataFrame) -> DataFrame:
-        chosen = (
-            wanted.groupBy(F.col("doc_id").alias("key"))
-            .agg(F.collect_list(F.struct("anchor", "begin", "more", "ahead", group.alias("group"))).alias("runs"))
-        )
-        return docs.join(chosen.hint("shuffle_hash"), "key").select("doc_id", "text", "runs").mapInArrow(
-            _stretches(length), "doc_id long, anchor long, begin long, ahead int, group long, stretch binary"
-        )
-
-    span = "doc_id long, begin long, end long"
-    grouped = stretches(asked.filter(F.col("stretches") <= GROUP_STRETCHES)).groupBy("group").applyInArrow(_comparer(length), span)
-    spans = whole.unionByName(grouped)
-    if not mixed.filter(F.col("stretches") > GROUP_STRETCHES).isEmpty():
-        windows = settled(stretches(asked.filter(F.col("stretches") > GROUP_STRETCHES)).mapInArrow(_windows(length), "doc_id long, window long, begin long"))
+    chosen = asked.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("anchor", "begin", "more", "ahead", group.alias("group"))).alias("runs"))
+    # Both kinds are cut out of the texts at once.
+    stretches = docs.join(chosen.hint("shuffle_hash"), "key").select("doc_id", "text", "runs").mapInArrow(
+        _stretches(length), "doc_id long, anchor long, begin long, ahead int, group long, stretch binary"
+    )
+    hot = not mixed.filter(F.col("stretches") > GROUP_STRETCHES).isEmpty()
+    if hot:
+        stretches = settled(stretches)
+    spans = whole.unionByName(stretches.filter("group is not null").groupBy("group").applyInArrow(_comparer(length), "doc_id long, begin long, end long"))
+    if hot:
+        windows = settled(stretches.filter("group is null").mapInArrow(_windows(length), "doc_id long, window long, begin long"))
         repeated = windows.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1")
         spans = spans.unionByName(joined_by_count(windows, repeated, ["window"]).select("doc_id", "begin", (F.col("begin") + length).alias("end")))
     spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

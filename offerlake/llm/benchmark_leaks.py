@@ -47,7 +47,7 @@ def word_shingles(text: Column) -> Column:
 def anchor_words(items: DataFrame, least_similarity: float) -> DataFrame:
     """The longest word of every fifth shingle of each item, and how many of them a similar window keeps.
 
-    ``items`` has ``item_id``, ``text`` and ``shingles`` (their number).  Words are fully
+    ``items`` has ``item``, ``text`` and ``shingles`` (their number).  Words are fully
     lower-cased: they agree wherever exact ones do, and are faster to make for documents.
     """
     words = items.withColumn("words", text_words(F.col("text"), F.lower))
@@ -65,8 +65,8 @@ def anchor_words(items: DataFrame, least_similarity: float) -> DataFrame:
     # A word put in or left out shifts what follows, and costs four shingles at least.
     pieces = F.floor(missed / (SHINGLE_WORDS - 1)) + 1
     enough = F.greatest(F.lit(1), F.ceil((F.size(longest) - missed) / pieces))
-    return words.select("item_id", "shingles", enough.alias("enough"), F.explode(longest).alias("anchor")).select(
-        "item_id", "shingles", "enough", "anchor.at", "anchor.word"
+    return words.select("item", "shingles", enough.alias("enough"), F.explode(longest).alias("anchor")).select(
+        "item", "shingles", "enough", "anchor.at", "anchor.word"
     )
 
 
@@ -96,7 +96,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
     """List the documents that hold a benchmark item, or nearly one.
 
     ``docs`` has ``doc_id`` (unique) and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored, and so are items with the same id and text.  An
+    ``text``; other columns are ignored.  All texts that share an item's id are searched.  An
     item is held when a window of as many words has a weighted shingle similarity (sum of
     the smaller counts over sum of the larger ones) of at least ``least_similarity``.
     Words are split at ASCII white space, with A-Z lower-cased.  Returns one row per
@@ -106,16 +106,13 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
     document is listed once.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    item_shingles = settled(
-        benchmark.select("item_id", "text").distinct()
-        .select("item_id", "text", F.posexplode(word_shingles(F.col("text"))).alias("at", "shingle"))
-        .join(benchmark.groupBy("item_id").agg(F.min("text").alias("text")), ["item_id", "text"])
-        .select("item_id", "at", "shingle")
-    )
-    sizes = item_shingles.groupBy("item_id").agg((F.max("at") + 1).alias("shingles"))
-    items = fingerprint(item_shingles, "item_id").join(sizes, "item_id")
+    # Different texts may share an id, so each is searched under a key of its own.
+    benchmark = benchmark.filter("item_id is not null").select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
+    item_shingles = settled(benchmark.select("item", F.posexplode(word_shingles(F.col("text"))).alias("at", "shingle")))
+    sizes = item_shingles.groupBy("item").agg((F.max("at") + 1).alias("shingles"))
+    items = fingerprint(item_shingles, "item").join(sizes, "item")
 
-    texts = benchmark.groupBy("item_id").agg(F.min("text").alias("text")).join(sizes, "item_id")
+    texts = benchmark.join(sizes, "item")
     anchors = settled(anchor_words(texts, least_similarity))
     words = docs.select("doc_id", F.posexplode(text_words(F.col("text"), F.lower)).alias("place", "word")).select(
         "doc_id", "place", F.xxhash64("word").alias("word")
@@ -123,7 +120,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
     first = F.col("place") - F.col("at")
     windows = settled(
         words.join(few_or_hashed(anchors), "word")
-        .groupBy("doc_id", first.alias("first"), "item_id", "shingles", "enough")
+        .groupBy("doc_id", first.alias("first"), "item", "shingles", "enough")
         .agg(F.count("*").alias("found"))
         .filter("found >= enough")
         # An item whose first words are cut off would begin before the text; its window is the text's first.
@@ -138,20 +135,21 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity
 
     window = ["doc_id", "first", "shingles"]
     blocks = fingerprint(filled, *window).withColumn("part", F.explode(print_blocks(F.col("print"))))
-    item_blocks = items.select("item_id", "shingles", F.col("print").alias("item_print"), F.explode(print_blocks(F.col("print"))).alias("part"))
+    item_blocks = items.select("item", "shingles", F.col("print").alias("item_print"), F.explode(print_blocks(F.col("print"))).alias("part"))
     close = (
         blocks.join(item_blocks, ["shingles", "part"])
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= DISTANCE)
-        .select(*window, "item_id")
+        .select(*window, "item")
         .distinct()
     )
     counted = filled.groupBy(*window, "shingle").agg(F.count("*").alias("times"))
-    item_counted = item_shingles.groupBy("item_id", "shingle").agg(F.count("*").alias("item_times"))
-    shared = close.join(counted, window).join(item_counted, ["item_id", "shingle"]).groupBy(*window, "item_id").agg(F.sum(F.least("times", "item_times")).alias("shared"))
+    item_counted = item_shingles.groupBy("item", "shingle").agg(F.count("*").alias("item_times"))
+    shared = close.join(counted, window).join(item_counted, ["item", "shingle"]).groupBy(*window, "item").agg(F.sum(F.least("times", "item_times")).alias("shared"))
     similarity = F.col("shared") / (2 * F.col("shingles") - F.col("shared"))
     return (
         shared.withColumn("similarity", similarity)
         .filter(F.col("similarity") >= least_similarity)
+        .join(benchmark.select("item", "item_id"), "item")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("first")).alias("back"), "shingles")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), (F.col("best.shingles") + SHINGLE_WORDS - 1).alias("n_words"), "best.similarity")

@@ -71,6 +71,12 @@ def filter_facets(offers: DataFrame, **lists) -> DataFrame:
     return offers if cond is None else offers.where(cond)
 
 
+def filter_condition(date_from=None, date_to=None, **lists) -> Column | None:
+    """AND of the date bounds and the facet lists; None when there is nothing to check."""
+    dates, facets = date_range_condition(date_from, date_to), facet_condition(**lists)
+    return dates if facets is None else facets if dates is None else dates & facets
+
+
 def filter_offers(
     offers: DataFrame,
     date_from=None,
@@ -81,18 +87,14 @@ def filter_offers(
     experiences: Sequence[str] = (),
     operating_modes: Sequence[str] = (),
 ) -> DataFrame:
-    """AND of the date bounds and the facet lists; no arguments keeps every row."""
-    conds = [
-        c
-        for c in (
-            date_range_condition(date_from, date_to),
-            facet_condition(categories, locations, positions, experiences, operating_modes),
-        )
-        if c is not None
-    ]
-    if not conds:
-        return offers
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return offers.where(cond)
+    """Offers within the date bounds and facet lists; no arguments keeps every row."""
+    cond = filter_condition(
+        date_from,
+        date_to,
+        categories=categories,
+        locations=locations,
+        positions=positions,
+        experiences=experiences,
+        operating_modes=operating_modes,
+    )
+    return offers if cond is None else offers.where(cond)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 BASE_MONTH = "1970-01-01"
 
 
-def _month_index(ts) -> F.Column:
+def month_index(ts) -> F.Column:
     return (F.year(ts) - 1970) * 12 + F.month(ts) - 1
 
 
-def _index_to_month(idx) -> F.Column:
+def index_to_month(idx) -> F.Column:
     return F.date_format(F.add_months(F.lit(BASE_MONTH).cast("date"), idx.cast("int")), "yyyy-MM")
 
 
@@ -29,7 +29,7 @@ def monthly_history(offers: DataFrame) -> DataFrame:
     """``(category, month_idx, offers)`` with zero-filled gaps."""
     counts = (
         offers.where(F.col("date_add").isNotNull())
-        .groupBy("category", _month_index(F.col("date_add")).alias("month_idx"))
+        .groupBy("category", month_index(F.col("date_add")).alias("month_idx"))
         .agg(F.count(F.lit(1)).alias("offers"))
     )
     last = counts.agg(F.max("month_idx")).first()[0]
@@ -62,7 +62,7 @@ def forecast_monthly_offers(offers: DataFrame, horizon: int = 6) -> DataFrame:
     ).otherwise(F.col("intercept") + F.col("slope") * F.col("idx"))
     return ahead.select(
         "category",
-        _index_to_month(F.col("idx")).alias("year_month"),
+        index_to_month(F.col("idx")).alias("year_month"),
         F.greatest(value, F.lit(0.0)).cast("double").alias("forecast_offers"),
         "history_months",
         F.coalesce(F.col("slope"), F.lit(0.0)).cast("double").alias("trend_per_month"),

@@ -403,6 +403,28 @@ def offers_from_raw(
     )
 
 
+FILLED_FIELDS = ("title", "company", "location", "category", "date_add", "salary", "experience", "operating_mode", "employment", "tech_stack")
+
+
+def field_fill_rates(offers: DataFrame) -> DataFrame:
+    """Ten rows per site and month: of all pages, how many were rejected and how many had the field.
+
+    ``offers`` come from :func:`offers_from_raw` with ``site`` and ``month`` carried along.  A field
+    is filled unless it is NULL, an empty text or an empty map; a rejected page fills none.
+    """
+
+    def filled(name: str) -> Column:
+        kind = offers.schema[name].dataType
+        empty = F.size(name) == 0 if isinstance(kind, T.MapType) else F.col(name) == "" if isinstance(kind, T.StringType) else F.lit(False)
+        return F.count_if(F.col(name).isNotNull() & ~empty).alias(name)
+
+    counts = offers.groupBy("site", "month").agg(F.count("*").alias("pages"), F.count("reason").alias("rejected"), *map(filled, FILLED_FIELDS))
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("filled")) for name in FILLED_FIELDS])
+    return counts.select("site", "month", "pages", "rejected", F.inline(fields)).select(
+        "site", "month", "field", "pages", "rejected", "filled", (F.col("filled") / F.col("pages")).alias("filled_share")
+    )
+
+
 def text_fields(raw: DataFrame) -> DataFrame:
     return raw.select(
         "path",

@@ -23,7 +23,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators import filters, merge, reports
+from offerlake.operators import cities, filters, merge, reports
 from offerlake.operators import records as R
 from offerlake.schema import NATURAL_KEY, OFFER, PAYLOAD_COLUMNS, SALARY_MAP, TECH_STACK
 from offerlake.session import new_run_dir
@@ -71,6 +71,22 @@ def merge_into(table: BucketedTable, batch: DataFrame, stored: DataFrame | None,
             return
 
 
+def merge_city_names(table: BucketedTable, stored: DataFrame | None, load: str, other_names=None) -> None:
+    """Give every city of an offer table one spelling and merge the offers that then share a key.
+
+    The newest offer of a key wins and the lowest id stays, as in any merge.  A table without any
+    version starts from ``stored``.  Another write in between starts the work again.
+    """
+    while load not in table.facts()["loads"]:
+        seen = table.latest() or 0
+        offers = table.read(seen) if seen else stored
+        width = table.facts(seen)["width"] or buckets_for(offers.count())
+        renamed = cities.with_one_spelling(offers, other_names)
+        nothing = renamed.limit(0).withColumn("arrival", F.struct("id"))
+        merged = merge.upsert(renamed, nothing, max_stored_id=merge.max_id(offers) or 0, bucket=table.bucket(width), width=width)
+        table.commit(merged, width, seen, None, load)
+
+
 def offer_table(spark: SparkSession, table_dir: str) -> BucketedTable:
     """The lasting offer table in a folder, in buckets by natural key."""
     return BucketedTable(spark, table_dir, OFFER, NATURAL_KEY)
@@ -166,6 +182,15 @@ def rebuild_offers_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame
     return load_dumps(spark, files, None, out).read()
 
 
+def merge_city_spellings(
+    spark: SparkSession, tables_dir: str, other_names=(("warsaw", "warszawa"), ("cracow", "kraków"))
+) -> DataFrame:
+    """The stored offers with one spelling for every city, as a new table version."""
+    table = offer_table(spark, f"{new_run_dir(spark, 'merge_city_spellings')}/offers")
+    merge_city_names(table, read_table(spark, tables_dir, "offer_store"), "city names", dict(other_names))
+    return table.read()
+
+
 def salary_report_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the dumps into the stored offers, then the average-salary report of the result."""
     return reports.avg_salary(load_json_dumps(spark, tables_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +38,20 @@ def refresh_offer_table(
     load_dumps(spark, files, stored, f"{run_dir}/dumps", prefix=prefix, site=site, table_dir=table_dir)
     load_pages(spark, pages, layouts, stored, f"{run_dir}/pages", table_dir)
     return load_links(spark, lines, pages, layouts, stored, f"{run_dir}/links", sites, table_dir).read()
+
+
+def load_sources_together(spark: SparkSession, tables_dir: str, table_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Load the dumps and the saved pages into one table at the same time; returns its newest version.
+
+    Whichever load is overtaken by the other merges again, so the table ends as after one and
+    then the other.  Rejects are listed under ``run_dir``, as by the single loads.
+    """
+    run_dir = run_dir or new_run_dir(spark, "load_sources_together")
+    table_dir = table_dir or f"{run_dir}/offers"
+    files, pages, layouts, stored = (read_table(spark, tables_dir, t) for t in ("dump_files", "saved_pages", "page_layouts", "offer_store"))
+    with ThreadPoolExecutor(2) as pool:
+        loads = [
+            pool.submit(load_dumps, spark, files, stored, f"{run_dir}/dumps", table_dir=table_dir),
+            pool.submit(load_pages, spark, pages, layouts, stored, f"{run_dir}/pages", table_dir),
+        ]
+        return [load.result() for load in loads][0].read()

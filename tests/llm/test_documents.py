@@ -140,6 +140,41 @@ def test_benchmark_leaks(spark, docs, texts, none):
     assert benchmark_leaks.find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def window_similarity(words, item, first):
+    """Weighted shingle similarity of an item and the window of as many words from one place on."""
+    one, two = (Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (words[first : first + len(item)], item))
+    return (one & two).total() / (one | two).total()
+
+
+def test_benchmark_leaks_equal_brute_force(spark):
+    """Items found whole, edited or cut off in long texts; two items share an id."""
+    rng = np.random.default_rng(12)
+    items = [(k // 2 if k < 4 else k, prose(200 + k, int(rng.integers(5, 60)))) for k in range(14)]
+    rows = []
+    for i in range(200):
+        words = prose(300 + i, int(rng.integers(0, 60))).split()
+        for _ in range(rng.integers(3)):
+            item = items[rng.integers(len(items))][1].split()
+            for _ in range(rng.integers(3)):
+                item[rng.integers(len(item))] = "edited"
+            at = int(rng.integers(len(words) + 1))
+            words[at:at] = item[int(rng.integers(3)) :]
+        rows.append((i, " ".join(words)))
+    expected = {}
+    for i, text in rows:
+        words = lowered(text).split()
+        for number, item in items:
+            item = lowered(item).split()
+            best = max((window_similarity(words, item, at) for at in range(max(0, len(words) - len(item)) + 1)), default=0) if len(words) >= len(item) else 0
+            if best >= 0.8:
+                expected[i, number] = max(best, expected.get((i, number), 0))
+    assert len(expected) > 40 and {0, 1} <= {number for _, number in expected}
+    docs, benchmark = (spark.createDataFrame(r, f"{c} long, text string") for r, c in ((rows, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks.find_benchmark_leaks(docs, benchmark).collect()}
+    # Windows cut off at a text's end may be found too; whole ones must be.
+    assert {pair: found.get(pair) for pair in expected} == pytest.approx(expected)
+
+
 def test_benchmark_item_without_its_first_or_last_word(spark):
     item, other = prose(21, 20).split(), prose(22, 30)
     rows = [(1, " ".join(item[1:]) + " " + other), (2, other + " " + " ".join(item[:-1])), (3, " ".join(item[1:])), (4, " ".join(item[5:]) + " " + other)]

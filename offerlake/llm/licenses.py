@@ -52,7 +52,8 @@ TEMPLATES = [
         for name, title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
     ),
 ]
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)(\.[a-z]+)?$"
+# Names such as LICENSE, LICENSE-MIT, UNLICENSE, COPYING3 and COPYING.LESSER.txt.
+LICENSE_FILE = r"(?i)^(licen[cs]e|unlicen[cs]e|copying|copyright|notice)([-_.0-9][\w.-]*)?$"
 
 
 # How a comment line begins, and a line that names the owner and not the licence.

@@ -157,6 +157,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_documents: int
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("label", "text").mapInArrow(_featured, "label int, features binary").toArrow()
     model = AttentionModel.fresh()
     if not rows.num_rows:
+        model.weights["score"][:] = 0
         return model
     bags = [np.frombuffer(b.as_py(), np.float16).reshape(-1, FEATURES) for b in rows.column("features")]
     order = sorted(range(len(bags)), key=lambda i: bags[i].tobytes())  # The same model whatever order tasks end in.

@@ -211,6 +211,13 @@ def test_mix_of_a_source_that_outlasts_the_others():
     assert order[-1]["slot"] >= 49_000_000
 
 
+def test_quality_without_labels_scores_all_texts_alike(docs, none, spark):
+    labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    model = quality.train_quality_model(docs, labels)
+    assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
+    assert quality.score_quality(none, quality.train_quality_model(none, labels)).count() == 0
+
+
 def test_quality_learns_junk_passages(spark):
     # Made-up texts: half of them hold one shouting passage.
     rows = [(i, prose(i, 200) + (" BUY!! NOW!!" * 30 if i % 2 else "") + " " + prose(-i % 997, 60)) for i in range(300)]

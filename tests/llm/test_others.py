@@ -84,6 +84,16 @@ def test_licenses(spark):
     assert None in found
 
 
+def test_license_file_names(spark):
+    mit = "Permission is granted under the MIT License."
+    names = {"LICENSE-MIT": True, "license_mit.txt": True, "UNLICENSE": True, "COPYING3": True, "Copying.Lesser": True, "licensed.txt": False, "my-license": False}
+    rows = [(f"{k}/{name}", licenses.TEMPLATES[1][1]) for k, name in enumerate(names)] + [(f"{k}/below/code.py", "import os") for k in range(len(names))]
+    rows += rows[:1] + [("other/LICENSE-MIT", mit)]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[f"{k}/below/code.py"] == "MIT" for k in range(len(names))] == [*names.values()]
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_full_licenses_and_wrapped_headers(spark):
     texts = dict(licenses.full_texts())
     gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators import comparison, technologies
+from offerlake.operators import comparison, profiles, technologies
 from offerlake.operators.filters import filter_condition
 from offerlake.session import new_run_dir
 from offerlake.sources.batches import write_once
@@ -50,3 +50,17 @@ def compare_selections(spark: SparkSession, tables_dir: str, a: dict | None = No
 def find_market_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All groups of offers by how much their share of the market changed within a year."""
     return comparison.market_shifts(_offers(spark, tables_dir))
+
+
+def discover_offer_profiles(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The technology profile of every stored offer that lists any technology.
+
+    ``profile_summary`` under ``run_dir`` lists each profile's size and most frequent technologies.
+    """
+    run_dir = run_dir or new_run_dir(spark, "discover_offer_profiles")
+    offers = _offers(spark, tables_dir)
+    points = write_once(profiles.technology_points(offers), f"{run_dir}/technology_points")
+    found = write_once(profiles.technology_profiles(points), f"{run_dir}/profiles")
+    write_once(profiles.profile_summary(found), f"{run_dir}/profile_summary")
+    listed = offers.where(F.size("tech_stack") > 0).select("id", F.array_sort(F.map_keys("tech_stack")).alias("technologies"))
+    return listed.join(found, "technologies").select("id", "profile")

@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,33 @@ def test_page_field_fill_rates(spark, sf001):
     assert got == dict(expected) and any(counts[1] for counts in got.values())
 
 
+def spread(rows, group_of):
+    """Sum of squared distances to the centres, and the share of rows nearest to their own."""
+    names = sorted({name for _, techs in rows for name in techs})
+    points = np.array([[(name in techs) / len(techs) ** 0.5 for name in names] for _, techs in rows])
+    groups = np.array([group_of[i] for i, _ in rows])
+    centres = np.array([points[groups == g].mean(axis=0) for g in sorted(set(groups))])
+    far = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+    own = far[np.arange(len(rows)), np.searchsorted(sorted(set(groups)), groups)]
+    return own.sum(), (own <= far.min(axis=1) + 1e-9).mean()
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_offer_profiles(spark, request, where):
+    tables = request.getfixturevalue(where)
+    stored = [r for r in read_table(spark, tables, "offer_store").collect() if r.tech_stack]
+    rows = [(r.id, frozenset(r.tech_stack)) for r in stored]
+    run = new_run_dir(spark, "test_profiles")
+    found = {r.id: r.profile for r in market_jobs.discover_offer_profiles(spark, tables, run).collect()}
+    assert found.keys() == {r.id for r in stored} and len(set(found.values())) <= len({r.category for r in stored})
+    loose, _ = spread(rows, {r.id: r.category for r in stored})
+    tight, nearest = spread(rows, found)
+    assert tight <= loose and nearest >= 0.99
+    assert len({(techs, found[i]) for i, techs in rows}) == len({techs for _, techs in rows})
+    summary = spark.read.parquet(complete_batches(spark, f"{run}/profile_summary")[0][1]).collect()
+    assert {r.profile: r.offers for r in summary} == Counter(found.values())
+
+
 # ---------------------------------------------------------------- history
 
 

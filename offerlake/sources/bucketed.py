@@ -17,7 +17,6 @@ import json
 import re
 import threading
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from py4j.protocol import Py4JJavaError

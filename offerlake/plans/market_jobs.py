@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators import comparison, profiles, technologies
+from offerlake.operators import comparison, profiles, similar, technologies
 from offerlake.operators.filters import filter_condition
 from offerlake.session import new_run_dir
 from offerlake.sources.batches import write_once
@@ -64,3 +64,9 @@ def discover_offer_profiles(spark: SparkSession, tables_dir: str, run_dir: str |
     write_once(profiles.profile_summary(found), f"{run_dir}/profile_summary")
     listed = offers.where(F.size("tech_stack") > 0).select("id", F.array_sort(F.map_keys("tech_stack")).alias("technologies"))
     return listed.join(found, "technologies").select("id", "profile")
+
+
+def similar_offers(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The five offers most like each stored offer by the technologies they ask for."""
+    run_dir = run_dir or new_run_dir(spark, "similar_offers")
+    return similar.similar_offers(write_once(similar.technology_lists(_offers(spark, tables_dir)), f"{run_dir}/technology_lists"))

@@ -5,9 +5,11 @@
 2. Texts with equal sets form one class, however many copies there are; from here on
    only the smallest id of each class takes part.
 3. Classes that share a band are candidates.  They are compared on their full sets, in
-   blocks of bounded size, so a group of thousands of near copies is spread over many
-   tasks and never listed as pairs.  Each block returns a spanning forest of its links.
-4. The forests' connected components are the groups of near-duplicates.
+   blocks of bounded size that each return a spanning forest of their links.  A band with
+   more classes than a block holds is spread over several, and its smallest id is in all.
+4. The forests' connected components are groups of near-duplicates.  Where a large band
+   still holds several groups, all classes outside its largest group are compared with the
+   whole band.  So near copies of one text, however many, cost no more than their number.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.graph import components, settled
+from offerlake.llm.graph import components, few_or_hashed, settled
 from offerlake.llm.shingles import mix, shingle_sets, slices
 from offerlake.llm.superminhash import bands, signatures
 
@@ -120,6 +122,40 @@ def _verifier(percent: int):
     return links
 
 
+def _blocks(texts: str, size: str) -> Column:
+    """How many blocks hold so many texts with so many shingles."""
+    return F.ceil(F.greatest(F.col(texts) / BLOCK_TEXTS, F.col(size) / BLOCK_SHINGLES)).cast("int")
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "band"), F.col(parts)).cast("int")
+
+
+def _all(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks that compare the texts outside each band's largest group with all texts of the band.
+
+    Bands whose texts are all in one group are left out.
+    """
+    grouped = members.join(groups, members.doc_id == groups.node, "left").withColumn("component", F.coalesce("component", "doc_id"))
+    counts = grouped.groupBy("band", "component").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("texts", "size", "component"))
+    several = (
+        counts.groupBy("band")
+        .agg(largest.alias("largest"), F.sum("texts").alias("texts"), F.sum("size").alias("size"))
+        .select("band", F.col("largest.component").alias("main"), (F.col("texts") - F.col("largest.texts")).alias("texts"), (F.col("size") - F.col("largest.size")).alias("size"))
+        .filter("texts > 0")
+        .select("band", "main", _blocks("texts", "size").alias("others"))
+    )
+    rows = grouped.join(few_or_hashed(settled(several)), "band")
+    whole = rows.select("doc_id", "band", F.lit(0).alias("side"), _one_of("parts").alias("part"), F.explode(_all("others")).alias("other"))
+    outside = rows.filter("component <> main").select("doc_id", "band", F.lit(1).alias("side"), _one_of("others").alias("other"), F.explode(_all("parts")).alias("part"))
+    return whole.unionByName(outside)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group texts whose shingle sets are alike, directly or through other texts.
 
@@ -146,24 +182,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             F.count("*").alias("texts"),
             F.sum("n_shingles").alias("size"),
             F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"),
+            F.min("doc_id").alias("first"),
         )
         .filter("texts > 1")
-        .groupBy("texts", "size", "members")
+        .groupBy("texts", "size", "members", "first")
         .agg(F.min("band").alias("band"))
-        .select("band", F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    )
-    members = settled(keyed.join(buckets, "band").select("doc_id", "band", "parts"))
-    part = F.pmod(F.xxhash64("doc_id", "band"), F.col("parts")).cast("int")
-    blocks = members.withColumn("side", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    wanted = docs.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
-    links = (
-        wanted.mapInArrow(_sets, "doc_id long, shingles array<long>")
-        .join(blocks, "doc_id")
-        .select("doc_id", "shingles", "side", "band", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-        .groupBy("band", "low", "high")
-        .applyInArrow(_verifier(percent), "a long, b long")
+        .select("band", "first", _blocks("texts", "size").alias("parts"))
     )
-    groups = components(links)
+    members = settled(keyed.join(buckets, "band"))
+
+    def links(blocks: DataFrame) -> DataFrame:
+        wanted = docs.join(blocks.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
+        sets = wanted.mapInArrow(_sets, "doc_id long, shingles array<long>").join(blocks, "doc_id")
+        return sets.groupBy("band", "part", "other").applyInArrow(_verifier(percent), "a long, b long")
+
+    everywhere = F.when(F.col("doc_id") == F.col("first"), _all("parts")).otherwise(F.array(_one_of("parts")))
+    groups = components(links(members.select("doc_id", "band", F.lit(0).alias("side"), F.lit(0).alias("other"), F.explode(everywhere).alias("part"))))
+    unsettled = settled(_between_groups(members.filter("parts > 1"), groups))
+    if not unsettled.isEmpty():
+        groups = components(groups.union(links(unsettled)))
     found = classes.join(groups, classes.first_id == groups.node, "left").select(*same, F.coalesce("component", "first_id").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
     return signed.join(found, same, "left").select(

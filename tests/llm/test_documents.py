@@ -92,6 +92,19 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in groups} == {0}
 
 
+def test_groups_that_meet_only_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "BLOCK_TEXTS", 2)
+    compared, between = [], near_texts._between_groups
+    monkeypatch.setattr(near_texts, "_between_groups", lambda *args: compared.append(between(*args)) or compared[-1])
+    words = prose(5, 500).split()
+    # Each text is alike only to a few on either side of it.  The second chain begins 78 % like the end of the first.
+    starts = [3 * i for i in range(40)] + [131 + 3 * i for i in range(20)]
+    rows = [(i, " ".join(words[start : start + 120])) for i, start in enumerate(starts)]
+    groups = near_texts.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: 0 if i < 40 else 40 for i in range(60)}
+    assert compared[0].count() > 0
+
+
 def test_repeated_passages(docs, texts, none, monkeypatch):
     length = 100
     data = {i: (text or "").encode() for i, text in texts.items()}

@@ -9,13 +9,14 @@ linked both ways.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.columns import ascii_lower
-from offerlake.llm.graph import settled
+from offerlake.llm.graph import joined_by_count, settled
 
 # (verdict, host, path): a rule fits its host and all subdomains, where the path starts alike.
 RULES = [
@@ -25,7 +26,9 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-DAMPING, ROUNDS = 0.85, 10
+DAMPING = 0.85
+# Each round moves DAMPING of the mass that the last one moved, whatever the links; rounds go on until under 1 % still moves.
+ROUNDS = math.ceil(math.log(0.01) / math.log(DAMPING))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -117,10 +120,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     judged = parsed.withColumn("best", best_rule(F.col("host"), F.col("path"), rules))
     allowed, blocked = (F.count(F.when(F.col("best.verdict") == v, 1)) for v in ("allow", "block"))
     # A host's seeds are the shares of its pages that rules allow and block, whatever its size.
-    seeds = judged.filter("host <> ''").groupBy("host").agg((allowed / F.count("*")).alias("trust"), (blocked / F.count("*")).alias("distrust"))
-    ranks = spread_trust(settled(host_links(parsed)), seeds)
+    hosts = settled(judged.groupBy("host").agg(F.count("*").alias("times"), (allowed / F.count("*")).alias("trust"), (blocked / F.count("*")).alias("distrust")))
+    ranks = hosts.select("host", "times").join(spread_trust(settled(host_links(parsed)), hosts.filter("host <> ''")), "host", "left")
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    return judged.drop("html").join(ranks, "host", "left").select(
+    return joined_by_count(judged.drop("html"), ranks, ["host"]).select(
         "page_id", "host", "path", "best.rule",
         F.coalesce("best.verdict", F.when(distrust > trust, "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),

@@ -115,3 +115,11 @@ def test_full_licenses_and_wrapped_headers(spark):
         "b/code.c": ("BSD-2-Clause", "own text"),
         "o/code.py": ("Melody", "own text"),
     }
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}") for i in range(15)], "source string, target string")
+    seeds = spark.createDataFrame([("h15", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r.host: (r.trust, r.distrust) for r in hosts.spread_trust(links, seeds).collect()}
+    assert set(found) == {f"h{i}" for i in range(16)}
+    assert all(found[f"h{i}"][0] == 0 and 0 < found[f"h{i}"][1] < found[f"h{i + 1}"][1] for i in range(1, 15))

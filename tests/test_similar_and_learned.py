@@ -45,6 +45,21 @@ def test_copies_of_a_job_take_no_place(spark):
     assert found[13] == [(i, 1.0) for i in (12, 11, 10, 9, 8)] and 14 not in found
 
 
+def test_long_lists_take_little_disk(spark, tmp_path):
+    """Ten technologies have 1,023 parts; none of these may be shuffled."""
+    names = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(12)), lambda n: F.concat(F.lit("tech"), F.pmod(F.hash("id", n), F.lit(60)))))
+    lists = spark.range(2000).select("id", F.lit(None).cast("timestamp_ntz").alias("date_add"), F.col("id").alias("job"), F.lit("mid").alias("experience"), F.array_sort(F.slice(names, 1, 10)).alias("names"))
+    lists.write.parquet(f"{tmp_path}/lists")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName(): files.apply(i).length() for i in range(files.size())}
+
+    before = shuffled()
+    assert similar.similar_offers(spark.read.parquet(f"{tmp_path}/lists")).count() == 10_000
+    assert sum(size for name, size in shuffled().items() if name not in before) < 2000 * 4000
+
+
 def test_no_offers_are_similar_to_nothing(spark):
     assert likes(spark, {"tech_stack": None}) == {}
 

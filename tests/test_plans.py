@@ -3,7 +3,7 @@
 import pytest
 
 from offerlake.operators import filters, merge, reports
-from offerlake.plans import dump_records, loaders, offer_reports
+from offerlake.plans import dump_records, loaders, offer_reports, page_jobs
 from offerlake.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -49,3 +49,10 @@ def test_merge_aggregates_before_the_shuffle(spark, sf001):
     stored = read_table(spark, sf001, "offer_store")
     text = plan(merge.upsert_batch(stored, loaders._batch(spark, sf001)))
     assert "partial_min_by" in text
+
+
+@pytest.mark.parametrize("job", [page_jobs.page_title_slug, page_jobs.extract_offers, page_jobs.parse_salary_range])
+def test_whole_pages_reach_python_few_at_a_time_and_once(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    assert text.count("BatchEvalPython") == 1
+    assert not any(node in text for node in ("ArrowEvalPython", "MapInPandas", "MapInArrow"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from offerlake.llm import benchmark_leaks, mixing, near_texts, quality, repeated_lines, repeated_passages, token_counts
+from offerlake.llm import benchmark_leaks, graph, mixing, near_texts, quality, repeated_lines, repeated_passages, token_counts
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long"
 WORDS = "stone river Étude window Lamp copper field night paper orchard seven quiet harbour maple".split()
@@ -314,3 +314,32 @@ def test_rows_without_id_repeated_rows_and_clashing_names(spark):
     assert quality.keep_good_texts(docs, model, 1.1).count() == 0
     leaks = benchmark_leaks.find_benchmark_leaks(docs, spark.createDataFrame([(7, texts[0]), (None, texts[3])], "item_id long, text string"))
     assert [(r.doc_id, r.item_id) for r in leaks.collect()] == [(0, 7)]
+
+
+def texts_moved(module, monkeypatch, run) -> list[set]:
+    """The ids of the texts that each join with whole texts shuffles."""
+    moved = []
+
+    def parted(rows, keys, on):
+        parts = graph.parted_by_keys(rows, keys, on)
+        if "text" in rows.columns:
+            moved.append({row.doc_id for row in parts[0].select("doc_id").collect()})
+        return parts
+
+    monkeypatch.setattr(module, "parted_by_keys", parted)
+    run()
+    return moved
+
+
+def test_near_duplicates_move_only_texts_they_compare(docs, monkeypatch):
+    assert texts_moved(near_texts, monkeypatch, lambda: near_texts.near_duplicate_groups(docs).collect()) == [{1, 3, 17}]
+
+
+def test_rows_are_parted_by_keys(spark):
+    rows = spark.createDataFrame([(i % 2000 if i % 7 else None, f"t{i}") for i in range(4000)], "id long, text string")
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 2000, 10), None, 5000]], "id long")
+    found, others = (part.collect() for part in graph.parted_by_keys(rows, keys, "id"))
+    assert sorted(found + others, key=lambda r: r.text) == sorted(rows.collect(), key=lambda r: r.text)
+    assert {r.id for r in found} == set(range(0, 2000, 10))
+    assert None in {r.id for r in others}
+    assert graph.parted_by_keys(rows, keys.limit(0), "id")[0].isEmpty()

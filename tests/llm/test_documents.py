@@ -335,6 +335,12 @@ def test_near_duplicates_move_only_texts_they_compare(docs, monkeypatch):
     assert texts_moved(near_texts, monkeypatch, lambda: near_texts.near_duplicate_groups(docs).collect()) == [{1, 3, 17}]
 
 
+def test_repeated_passages_move_only_texts_they_cut(docs, monkeypatch):
+    looked_at, cut = texts_moved(repeated_passages, monkeypatch, lambda: repeated_passages.remove_repeated_passages(docs, 400).collect())
+    assert cut == {1, 3, 5, 6, 13, 17}
+    assert looked_at <= cut
+
+
 def test_rows_are_parted_by_keys(spark):
     rows = spark.createDataFrame([(i % 2000 if i % 7 else None, f"t{i}") for i in range(4000)], "id long, text string")
     keys = spark.createDataFrame([(i,) for i in [*range(0, 2000, 10), None, 5000]], "id long")
